@@ -42,11 +42,12 @@ def window_counts_stream(spark: SparkSession, source: str, keys: Sequence[str] =
     example :func:`file_time`.
     """
     if raw_lines:
-        lines = read_lines_stream(spark, source, max_files_per_trigger)
-        records = decode_lines(lines, "line", POSTAL_SCHEMA, flags=False)
+        # Stamp before decoding: file metadata is only visible on the scan itself.
+        lines = stamp_arrival(read_lines_stream(spark, source, max_files_per_trigger), "arrival", clock)
+        stamped = decode_lines(lines, "line", POSTAL_SCHEMA, keep=("arrival",), flags=False)
     else:
         records = read_json_stream(spark, source, POSTAL_SCHEMA, max_files_per_trigger)
-    stamped = stamp_arrival(records, "arrival", clock)
+        stamped = stamp_arrival(records, "arrival", clock)
     return windowed_counts(stamped, list(keys), "arrival", size, slide, delay)
 
 

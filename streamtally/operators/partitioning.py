@@ -1,0 +1,21 @@
+"""Spreading CPU-heavy per-row work over every core."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's cores when the input has fewer partitions.
+
+    Regex relabelling and JSON decoding cost far more per row than reading it.
+    A small or unsplittable file scans as one partition and would leave that
+    work to one task; large inputs already arrive in many splits and pass
+    through unchanged. Streams pass through unchanged too.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

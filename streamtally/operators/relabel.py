@@ -67,40 +67,45 @@ def _fill(rule: Rule, name: Column, template: str) -> Column:
     return F.regexp_replace(name, _whole(rule.name_pattern), _replacement(template))
 
 
-def _by_rule(rules: list[Rule], order: Column, pick) -> Column:
-    branches = [(r.rule_order, pick(r)) for r in rules]
-    branches = [(o, v) for o, v in branches if v is not None]
-    if not branches:
-        return F.lit(None).cast("string")
-    first, *rest = branches
-    expr = F.when(order == F.lit(first[0]), first[1])
-    for o, v in rest:
-        expr = expr.when(order == F.lit(o), v)
-    return expr
-
-
 def rule_for(rules: list[Rule], name: Column, attribute: Column) -> Column:
     """The ``rule_order`` of the first matching rule, null when none matches."""
+    return _first_match(rules, name, attribute, lambda r: F.lit(r.rule_order))
+
+
+def _first_match(rules: list[Rule], name: Column, attribute: Column, result) -> Column:
+    """CASE over the rules in order: ``result(rule)`` of the first that matches, else null.
+
+    Only the winning rule's result is computed, and rules after it are not tried.
+    """
     if not rules:
-        return F.lit(None).cast("int")
+        return F.lit(None)
     first, *rest = rules
-    expr = F.when(_matches(first, name, attribute), F.lit(first.rule_order))
+    expr = F.when(_matches(first, name, attribute), result(first))
     for r in rest:
-        expr = expr.when(_matches(r, name, attribute), F.lit(r.rule_order))
+        expr = expr.when(_matches(r, name, attribute), result(r))
     return expr
 
 
+def _apply(samples: DataFrame, keep: list[str], winner: Column) -> DataFrame:
+    """Keep samples with a winning rule, adding its fields; the rule chain runs once per sample.
+
+    The winner is produced inside a generator that emits zero or one row, so
+    the optimizer cannot copy the rule chain into a separate filter.
+    """
+    one = F.filter(F.array(winner), lambda w: w.isNotNull())
+    return samples.select(*keep, F.inline(one))
+
+
 def assign_rules(samples: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Samples with ``rule_order`` (null when unmatched) and ``metric_type``."""
-    order = rule_for(rules, F.col("name"), F.col("attribute"))
-    with_rule = samples.withColumn("rule_order", order)
-    mtype = _by_rule(rules, F.col("rule_order"), lambda r: F.lit(r.metric_type))
-    return with_rule.withColumn("metric_type", mtype)
+    """All samples with ``rule_order`` of the first matching rule (null when unmatched)."""
+    return samples.withColumn("rule_order", rule_for(rules, F.col("name"), F.col("attribute")))
 
 
 def classify_metrics(samples: DataFrame, rules: list[Rule]) -> DataFrame:
     """Each matched sample with its first matching rule and metric type; others drop."""
-    return assign_rules(samples, rules).where(F.col("rule_order").isNotNull())
+    winner = _first_match(rules, F.col("name"), F.col("attribute"), lambda r: F.struct(
+        F.lit(r.rule_order).alias("rule_order"), F.lit(r.metric_type).alias("metric_type")))
+    return _apply(samples, samples.columns, winner)
 
 
 def relabel_metrics(samples: DataFrame, rules: list[Rule], keep: tuple[str, ...] = ()) -> DataFrame:
@@ -109,18 +114,19 @@ def relabel_metrics(samples: DataFrame, rules: list[Rule], keep: tuple[str, ...]
     The output name is the filled template, normalised; labels keep their case
     and are null when the winning rule does not set them.
     """
-    assigned = classify_metrics(samples, rules)
-    order = F.col("rule_order")
     name = F.col("name")
-    metric = normalize_metric_name(_by_rule(rules, order, lambda r: _fill(r, name, r.name_template)))
-    labels = {
-        lab: _by_rule(rules, order,
-                      lambda r, lab=lab: next((_fill(r, name, t) for n, t in r.labels if n == lab), None))
-        for lab in LABELS
-    }
-    return assigned.select(*keep, "scraped_at", "instance", metric.alias("metric"),
-                           F.col("metric_type").alias("type"),
-                           *[labels[lab].alias(lab) for lab in LABELS], "value")
+
+    def series(r: Rule) -> Column:
+        labels = dict(r.labels)
+        return F.struct(
+            normalize_metric_name(_fill(r, name, r.name_template)).alias("metric"),
+            F.lit(r.metric_type).alias("type"),
+            *[(_fill(r, name, labels[lab]) if lab in labels else F.lit(None).cast("string")).alias(lab)
+              for lab in LABELS])
+
+    winner = _first_match(rules, name, F.col("attribute"), series)
+    out = _apply(samples, [*keep, "scraped_at", "instance", "value"], winner)
+    return out.select(*keep, "scraped_at", "instance", "metric", "type", *LABELS, "value")
 
 
 def unmatched_names(samples: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import relabel as R
+from streamtally.operators.partitioning import spread_rows
 from streamtally.sources.tables import read_table
 
 
 def _samples(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "metric_samples")
+    return spread_rows(read_table(spark, folder, "metric_samples"))
 
 
 def _rules(spark: SparkSession, folder: str) -> list[R.Rule]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from streamtally.operators.files import (
     file_row_counts as _file_row_counts, late_files, line_decode_stats, redelivered_files,
 )
+from streamtally.operators.partitioning import spread_rows
 from streamtally.operators.windows import count_by, replay_window_counts
 from streamtally.schemas import POSTAL_FIELDS, POSTAL_SCHEMA
 from streamtally.sources.json_files import decode_lines
@@ -28,14 +29,14 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_zip_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines decoded under the declared schema, with a corrupt flag per line."""
-    lines = read_table(spark, folder, "zip_lines")
+    lines = spread_rows(read_table(spark, folder, "zip_lines"))
     decoded = decode_lines(lines, "line", POSTAL_SCHEMA, keep=("file_name", "line_no"))
     return decoded.select("file_name", "line_no", *POSTAL_FIELDS, "corrupt")
 
 
 def zip_line_decode_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: lines, empty, malformed, mistyped, undeclared-field and clean lines."""
-    lines = read_table(spark, folder, "zip_lines").select("file_name", "line")
+    lines = spread_rows(read_table(spark, folder, "zip_lines").select("file_name", "line"))
     decoded = decode_lines(lines, "line", POSTAL_SCHEMA, keep=("file_name",))
     return line_decode_stats(lines, decoded)
 

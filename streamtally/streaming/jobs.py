@@ -25,6 +25,20 @@ from streamtally.sources.json_files import decode_lines, read_json_stream, read_
 from streamtally.sources.progress_log import read_progress
 from streamtally.streaming.sinks import write_json_stream, write_table_stream
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def tune_file_listing(spark: SparkSession) -> None:
+    """Resolve each micro-batch's files with at most one listing task per core.
+
+    A file stream re-resolves the files of every batch; Spark's default spends
+    one task per file (up to 10,000), which dominates batches of many small
+    files. A value the user has set is left alone.
+    """
+    if spark.conf.get(LISTING_PARALLELISM, None) is None:
+        spark.conf.set(LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
+
+
 def file_time() -> Column:
     """The landed file's modification time, as recorded by the file system."""
     return F.col("_metadata.file_modification_time")
@@ -41,6 +55,7 @@ def window_counts_stream(spark: SparkSession, source: str, keys: Sequence[str] =
     row is stamped with ``clock``: processing time by default, or for
     example :func:`file_time`.
     """
+    tune_file_listing(spark)
     if raw_lines:
         # Stamp before decoding: file metadata is only visible on the scan itself.
         lines = stamp_arrival(read_lines_stream(spark, source, max_files_per_trigger), "arrival", clock)
@@ -67,6 +82,7 @@ def start_progress_ingest(spark: SparkSession, progress_folder: str, table: str,
                           trigger: str | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Read a progress log folder as a stream and append flat, typed rows to a table."""
+    tune_file_listing(spark)
     records = read_progress(spark, progress_folder, streaming=True,
                             max_files_per_trigger=max_files_per_trigger)
     return write_table_stream(flatten_progress(records), table, checkpoint, trigger)
@@ -87,6 +103,7 @@ def start_live_input_totals(progress: DataFrame, query_name: str, checkpoint: st
     micro-batch republishes the whole table, and after a restart the first
     batch publishes it again from the checkpointed state.
     """
+    tune_file_listing(progress.sparkSession)
     writer = (live_input_totals(progress).writeStream.outputMode("complete").format("memory")
               .queryName(query_name).option("checkpointLocation", checkpoint))
     if trigger == "available_now":
@@ -99,4 +116,5 @@ def start_live_input_totals(progress: DataFrame, query_name: str, checkpoint: st
 def start_relabel_export(samples: DataFrame, rules: list[Rule], table: str, checkpoint: str,
                          trigger: str | None = None) -> StreamingQuery:
     """Relabel metric samples as they land and append the labelled series to a table."""
+    tune_file_listing(samples.sparkSession)
     return write_table_stream(relabel_metrics(samples, rules), table, checkpoint, trigger)

@@ -32,17 +32,19 @@ def record_progress(query: StreamingQuery, path: str, poll_seconds: float = 10.0
     (``spark.sql.streaming.numRecentProgressUpdates``), so poll more often than
     that many batches complete.
     """
-    spark = query.sparkSession
+    spark = SparkSession.active()
     seen: set[tuple[str, int, str]] = set()
     written = 0
     while True:
         active = query.isActive
         fresh = []
         for report in query.recentProgress:
-            key = (report["runId"], report["batchId"], report["timestamp"])
+            key = (str(report["runId"]), report["batchId"], report["timestamp"])
             if key not in seen:
                 seen.add(key)
-                fresh.append(json.dumps(report, separators=(",", ":")))
+                text = getattr(report, "json", None)
+                fresh.append(text.replace("\n", " ") if isinstance(text, str)
+                             else json.dumps(report, separators=(",", ":"), default=str))
         if fresh:
             (spark.createDataFrame([(line,) for line in fresh], "value string")
              .coalesce(1).write.mode("append").text(path))

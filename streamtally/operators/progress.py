@@ -290,27 +290,36 @@ DECAY_WINDOWS = {"rate_1m": 60, "rate_5m": 300, "rate_15m": 900}
 
 
 def decayed_rates(df: DataFrame, rate: str = "input_rows_per_second",
-                  by: Sequence[str] = RUN) -> DataFrame:
-    """Mean rate and exponentially decayed rates of a meter, as of each group's last batch.
+                  by: Sequence[str] = RUN, as_of: Column | None = None) -> DataFrame:
+    """Mean rate and exponentially decayed rates of a meter at a point in time.
 
     Each active batch marks its truncated rate at its time; a mark of age a
-    seconds contributes ``v * exp(-a / tau) / tau``. ``mean_rate`` divides
-    the marks by the group's time span (null when that span is 0). Two
-    aggregation passes: the group's time bounds, then the decayed sums. The
+    seconds contributes ``v * exp(-a / tau) / tau``. ``as_of`` defaults to
+    each group's last batch time, which makes results repeatable; pass a
+    timestamp column (for example ``F.current_timestamp()``) for live values,
+    and marks after it are ignored. ``mean_rate`` divides the marks by the time
+    from the group's first mark to ``as_of`` (null when that span is 0). Two
+    aggregation passes: the group's time bounds, then the decayed sums; the
     bounds table has one row per group and is joined back by key.
     """
-    by = list(by)
+    out_by = list(by)
+    # Pooling everything is one group under a constant key, so the join stays an equi-join.
+    by = out_by or ["_all"]
     v = (active(progress_view(df)).where(F.col("ts").isNotNull())
-         .select(*by, "ts", truncated_rate(F.col(rate)).cast("double").alias("_v")))
-    bounds = v.groupBy(*by).agg(F.max("ts").alias("as_of"), F.min("ts").alias("_first"))
-    joined = v.join(bounds, by) if by else v.crossJoin(bounds)
+         .select(*out_by, F.lit(1).alias("_all"), "ts",
+                 truncated_rate(F.col(rate)).cast("double").alias("_v")))
+    if as_of is not None:
+        v = v.where(F.col("ts") <= as_of)
+    bounds = v.groupBy(*by).agg((F.max("ts") if as_of is None else F.max(as_of)).alias("as_of"),
+                                F.min("ts").alias("_first"))
+    joined = v.join(bounds, by)
     age = seconds_between(F.col("as_of"), F.col("ts"))
     out = joined.groupBy(*by, "as_of", "_first").agg(
         F.sum("_v").alias("_total"),
         *[(F.sum(F.col("_v") * F.exp(-age / F.lit(float(t)))) / F.lit(float(t))).alias(name)
           for name, t in DECAY_WINDOWS.items()])
     span = seconds_between(F.col("as_of"), F.col("_first"))
-    return out.select(*by, "as_of", F.when(span > 0, F.col("_total") / span).alias("mean_rate"),
+    return out.select(*out_by, "as_of", F.when(span > 0, F.col("_total") / span).alias("mean_rate"),
                       *DECAY_WINDOWS)
 
 

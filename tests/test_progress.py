@@ -157,3 +157,14 @@ def test_sketched_event_time_summary_within_rank_bounds(spark, folder):
             continue
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             assert _rank_ok(v, vals, q), (r.query_id, r.mark, q, v)
+
+
+def test_decayed_rates_pooled_and_as_of(progress):
+    from pyspark.sql import functions as F
+
+    pooled = P.decayed_rates(progress, by=()).collect()
+    assert len(pooled) == 1 and pooled[0].as_of.hour == 11
+    later = P.decayed_rates(progress, as_of=F.lit("2026-03-02T10:02:30Z").try_cast("timestamp")).collect()
+    r1 = {r.run_id: r for r in later}["r1"]
+    # Marks at 10:00 (0) and 10:02 (0, NaN) are truncated to 0; nothing after 10:02:30 counts.
+    assert r1.rate_1m == 0.0 and r1.mean_rate == 0.0

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the metric analyses that SQL can state
+"""Expected-result SQL (DuckDB dialect) for the metric analyses that SQL can state
 without the rule table's regular expressions; the relabelling itself is
 checked against a direct evaluation of the rules in the tests."""
 

@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) stating what the progress analyses return.
+"""Expected-result SQL (DuckDB dialect) stating what the progress analyses return.
 
 Each constant reads the views ``query_progress`` and ``stream_queries`` and
 is used by the tests to check the Spark plans. Queries whose result is only
-bounded (sketched percentiles) have no reference here.
+bounded (sketched percentiles) have none here.
 """
 
 _ISO = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the record analyses return.
+"""Expected-result SQL (DuckDB dialect) stating what the record analyses return.
 
 Each constant reads the tables as views named ``zip_records`` and
 ``zip_lines`` and is used by the tests to check the Spark plans.

@@ -1,4 +1,4 @@
-"""Row-set comparison between Spark results and reference results."""
+"""Row-set comparison between Spark results and expected results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each plan that has reference SQL returns exactly the rows the SQL states,
+"""Each plan that has expected-result SQL returns exactly the rows the SQL states,
 on a regular scale and on the table copy full of nulls and repeats."""
 
 import os
@@ -20,7 +20,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,plan,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference_sql(spark, folder, name, plan, sql):
+def test_matches_expected_sql(spark, folder, name, plan, sql):
     path = os.path.join(data_dir(), folder)
     got = plan(spark, path)
     con = duck_for(path)

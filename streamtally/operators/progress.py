@@ -24,15 +24,16 @@ from streamtally.operators.scan import running_sums, top_k
 
 RUN = ("query_id", "run_id")
 
-# The six trigger phases: flat column name and the durationMs key it reads.
-# The offset phase is "getOffset" on older engines and "latestOffset" on newer.
-PHASES: dict[str, str] = {
-    "add_batch": "addBatch",
-    "get_batch": "getBatch",
-    "offset": "getOffset|latestOffset",
-    "query_planning": "queryPlanning",
-    "trigger_execution": "triggerExecution",
-    "wal_commit": "walCommit",
+# The six trigger phases: flat column name and the durationMs keys it reads,
+# the first present one winning. The offset phase is "getOffset" on older
+# engines and "latestOffset" on newer ones.
+PHASES: dict[str, tuple[str, ...]] = {
+    "add_batch": ("addBatch",),
+    "get_batch": ("getBatch",),
+    "offset": ("getOffset", "latestOffset"),
+    "query_planning": ("queryPlanning",),
+    "trigger_execution": ("triggerExecution",),
+    "wal_commit": ("walCommit",),
 }
 
 # The four event-time marks of a progress record's eventTime map.
@@ -42,13 +43,13 @@ _STATE_FIELDS = {"rows_total": "numRowsTotal", "rows_updated": "numRowsUpdated",
                  "memory_bytes": "memoryUsedBytes"}
 
 
-def _duration(name: str) -> Column:
+def _duration(keys: tuple[str, ...]) -> Column:
     d = F.col("durationMs")
-    if "|" in name:
-        first, second = name.split("|")
-        return F.when(F.map_contains_key(d, first), F.try_element_at(d, F.lit(first))) \
-                .otherwise(F.try_element_at(d, F.lit(second)))
-    return F.try_element_at(d, F.lit(name))
+    *preferred, last = keys
+    value = F.try_element_at(d, F.lit(last))
+    for key in reversed(preferred):
+        value = F.when(F.map_contains_key(d, F.lit(key)), F.try_element_at(d, F.lit(key))).otherwise(value)
+    return value
 
 
 def _mark(name: str) -> Column:
@@ -75,7 +76,7 @@ def progress_view(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.col("numInputRows").alias("num_input_rows"),
         F.col("inputRowsPerSecond").alias("input_rows_per_second"),
         F.col("processedRowsPerSecond").alias("processed_rows_per_second"),
-        *[_duration(key).alias(f"{name}_ms") for name, key in PHASES.items()],
+        *[_duration(keys).alias(f"{name}_ms") for name, keys in PHASES.items()],
         *[_mark(m).alias(f"event_time_{m}") for m in MARKS],
         *[first_state[field].alias(f"state_{name}") for name, field in _STATE_FIELDS.items()],
         F.col("timestamp").alias("ts_text"),

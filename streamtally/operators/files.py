@@ -133,3 +133,19 @@ def redelivered_files(records: DataFrame) -> DataFrame:
     return (prints.join(first, content)
             .where(F.col("listed_at") > F.col("_first.listed_at"))
             .select("file_name", F.col("_first.file_name").alias("original_file"), "rows"))
+
+
+def late_rows_by_hour(records: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """Per UTC hour of arrival: files and rows, and those an event-time stream would drop.
+
+    A file is late when its producer time is already behind the watermark
+    standing when it was listed (see :func:`watermark_before_arrival`); its
+    rows then fall behind the watermark and are lost to event-time windows.
+    """
+    marked = watermark_before_arrival(files_of(records), delay)
+    late = F.coalesce(F.col("file_time") < F.col("watermark_before"), F.lit(False))
+    out = marked.groupBy(floor_time(F.col("listed_at"), 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"),
+        F.count_if(late).alias("late_files"),
+        F.coalesce(F.sum(F.when(late, F.col("rows"))), F.lit(0).cast("long")).alias("late_rows"))
+    return out.withColumn("late_share", F.col("late_rows") / F.col("rows"))

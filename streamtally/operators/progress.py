@@ -573,3 +573,38 @@ def metric_samples(df: DataFrame, queries: DataFrame, source: str = "Tally") ->
                  F.col(col).alias("value"))
         for metric, attr, col in samples]))
     return per_app.select(rows.alias("_s")).select("_s.name", "_s.attribute", "_s.value")
+
+
+def query_health_summary(df: DataFrame) -> DataFrame:
+    """One row per streaming query pooling its runs, for a health overview.
+
+    Runs, reports, idle share, active batches and rows, median and p99
+    whole-trigger time, share of batches slower than arrival, mean watermark
+    lag and the latest first-operator state size. Each part is an aggregation
+    keyed by query, joined on that key.
+    """
+    by = ("query_id",)
+    v = progress_view(df)
+    act = F.col("num_input_rows") > 0
+    i = finite_or_null(F.col("input_rows_per_second"))
+    p = finite_or_null(F.col("processed_rows_per_second"))
+    compared = act & i.isNotNull() & p.isNotNull()
+    mx = epoch_millis(parse_instant(F.col("event_time_max")))
+    wm = epoch_millis(parse_instant(F.col("event_time_watermark")))
+    lag_ok = act & mx.isNotNull() & wm.isNotNull() & (wm > 0)
+    op = F.get(F.col("state_operators"), 0)
+    base = v.groupBy(*by).agg(
+        F.count_distinct("run_id").alias("runs"),
+        F.count(F.lit(1)).alias("reports"),
+        F.count_if(act).alias("batches"),
+        F.coalesce(F.sum(F.when(act, F.col("num_input_rows"))), F.lit(0).cast("long")).alias("input_rows"),
+        F.percentile(F.when(act, F.col("trigger_execution_ms")), [0.5, 0.99]).alias("_p"),
+        F.count_if(compared).alias("_compared"),
+        F.count_if(compared & (p < i)).alias("_behind"),
+        F.avg(F.when(lag_ok, (mx - wm) / F.lit(1000.0))).alias("mean_lag_s"),
+        _latest(op["numRowsTotal"], act & op.isNotNull()).alias("latest_state_rows"))
+    return base.select(
+        *by, "runs", "reports", (1 - F.col("batches") / F.col("reports")).alias("idle_share"),
+        "batches", "input_rows", F.col("_p")[0].alias("trigger_p50_ms"), F.col("_p")[1].alias("trigger_p99_ms"),
+        F.when(F.col("_compared") > 0, F.col("_behind") / F.col("_compared")).alias("behind_share"),
+        "mean_lag_s", "latest_state_rows")

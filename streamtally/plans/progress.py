@@ -168,6 +168,11 @@ def app_pooled_totals(spark: SparkSession, folder: str) -> DataFrame:
     return P.app_pooled_totals(_progress(spark, folder), _queries(spark, folder))
 
 
+def query_health_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One health row per streaming query: volume, idle share, trigger times, lag and state."""
+    return P.query_health_summary(_progress(spark, folder))
+
+
 # Name of the metric source the health metrics are registered under.
 SOURCE_NAME = "Tally"
 

@@ -353,3 +353,25 @@ SELECT app_id, lower(regexp_replace(raw, '[^a-zA-Z0-9:]+', '_', 'g')) AS metric,
        CASE WHEN attribute = 'Max' OR meter THEN 'gauge' ELSE 'counter' END AS type, value
 FROM n
 """
+
+QUERY_HEALTH_SUMMARY_SQL = f"""
+WITH {_FLAT}, c AS (
+  SELECT *, num_input_rows > 0 AS act,
+         {_finite('input_rows_per_second')} AS i, {_finite('processed_rows_per_second')} AS p,
+         epoch_ms({_instant('event_time_max')}) AS mx, epoch_ms({_instant('event_time_watermark')}) AS wm
+  FROM flat
+)
+SELECT query_id, count(DISTINCT run_id) AS runs, count(*) AS reports,
+       1 - (count(*) FILTER (WHERE act)) / count(*) AS idle_share,
+       count(*) FILTER (WHERE act) AS batches,
+       CAST(coalesce(sum(num_input_rows) FILTER (WHERE act), 0) AS BIGINT) AS input_rows,
+       quantile_cont(trigger_execution_ms, 0.5) FILTER (WHERE act) AS trigger_p50_ms,
+       quantile_cont(trigger_execution_ms, 0.99) FILTER (WHERE act) AS trigger_p99_ms,
+       CASE WHEN count(*) FILTER (WHERE act AND i IS NOT NULL AND p IS NOT NULL) > 0 THEN
+         (count(*) FILTER (WHERE act AND i IS NOT NULL AND p IS NOT NULL AND p < i))
+         / (count(*) FILTER (WHERE act AND i IS NOT NULL AND p IS NOT NULL)) END AS behind_share,
+       avg((mx - wm) / 1000.0) FILTER (WHERE act AND mx IS NOT NULL AND wm IS NOT NULL AND wm > 0) AS mean_lag_s,
+       arg_max_null(state_rows_total, (batch_id, ts_text))
+         FILTER (WHERE act AND coalesce(len(state_operators), 0) > 0) AS latest_state_rows
+FROM c GROUP BY query_id
+"""

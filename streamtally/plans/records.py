@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.files import (
-    file_row_counts as _file_row_counts, late_files, line_decode_stats, redelivered_files,
+    file_row_counts as _file_row_counts, late_files, late_rows_by_hour, line_decode_stats,
+    redelivered_files,
 )
+from streamtally.operators.keys import key_variants
 from streamtally.operators.partitioning import spread_rows
 from streamtally.operators.windows import count_by, replay_window_counts
 from streamtally.schemas import POSTAL_FIELDS, POSTAL_SCHEMA
@@ -95,3 +97,13 @@ def state_type_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 def zip_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact rows per postal code over the whole history, without windows."""
     return count_by(_records(spark, folder).select("Zipcode"), "Zipcode")
+
+
+def late_rows_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of arrival: rows an event-time stream with a one-minute delay would drop as late."""
+    return late_rows_by_hour(_records(spark, folder), delay="1 minute")
+
+
+def zip_key_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Postal codes stored in more than one text form, which the counts keep apart."""
+    return key_variants(_records(spark, folder), "Zipcode")

@@ -71,3 +71,30 @@ SELECT a.file_name, first(b.file_name ORDER BY b.la, b.file_name) AS original_fi
 FROM f a JOIN f b ON a.content IS NOT DISTINCT FROM b.content AND b.la < a.la
 GROUP BY a.file_name
 """
+
+LATE_ROWS_HOURLY_SQL = """
+WITH f AS (
+  SELECT file_name, max(listed_at) AS la, max(file_time) AS ft, count(*) AS n
+  FROM zip_records GROUP BY file_name
+), w AS (
+  SELECT a.*, (SELECT max(b.ft) FROM f b WHERE b.la < a.la) - INTERVAL 1 MINUTE AS wb FROM f a
+)
+SELECT make_timestamp((epoch_us(la) // 3600000000) * 3600000000) AS hour_start,
+       count(*) AS files, CAST(sum(n) AS BIGINT) AS rows,
+       count(*) FILTER (WHERE ft < wb) AS late_files,
+       CAST(coalesce(sum(n) FILTER (WHERE ft < wb), 0) AS BIGINT) AS late_rows,
+       coalesce(sum(n) FILTER (WHERE ft < wb), 0) / sum(n) AS late_share
+FROM w GROUP BY ALL
+"""
+
+ZIP_KEY_VARIANTS_SQL = r"""
+WITH v AS (
+  SELECT CASE WHEN regexp_full_match(Zipcode, '\s*[0-9]+\s*')
+              THEN regexp_replace(Zipcode, '^\s*0*([0-9]+?)\s*$', '\1') ELSE Zipcode END AS code,
+         Zipcode AS raw, count(*) AS n
+  FROM zip_records WHERE Zipcode IS NOT NULL GROUP BY ALL
+)
+SELECT code, count(*) AS variants, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(coalesce(sum(n) FILTER (WHERE raw <> code), 0) AS BIGINT) AS off_canonical_rows
+FROM v GROUP BY code HAVING count(*) > 1
+"""

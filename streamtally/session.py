@@ -19,9 +19,22 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# State store that keeps streaming state in RocksDB on local disk instead of the
+# executor heap, for streams with many open keys.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
-                  app_name: str = "streamtally", extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; on a cluster pass the master URL."""
+                  app_name: str = "streamtally", extra: dict[str, str] | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
+    """A session with the recommended settings; on a cluster pass the master URL.
+
+    ``rocksdb_state`` moves streaming state off the heap; like the shuffle
+    partition count, the state store of a stream is fixed by its checkpoint
+    at the first start.
+    """
+    if rocksdb_state:
+        extra = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE, **(extra or {})}
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))

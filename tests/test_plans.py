@@ -60,3 +60,8 @@ def test_decoding_sends_only_flagged_lines_to_python(spark, folder):
     branch = nodes[:python_at[0]]
     last_scan = max(i for i, n in enumerate(branch) if "Scan" in n)
     assert any("Filter" in n for n in branch[last_scan:])
+
+
+def test_replay_pushes_the_watermark_into_the_scan(spark, folder):
+    text = _formatted(records.zip_window_counts_replay(spark, folder))
+    assert "PushedFilters: [IsNotNull(listed_at), LessThan(listed_at," in text

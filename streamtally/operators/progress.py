@@ -202,6 +202,16 @@ def rate_summary(df: DataFrame, rate: str = "input_rows_per_second",
         _latest(F.when(~F.isnan(r), r)).alias("rate_latest"))
 
 
+def input_rate(df: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
+    """The input-rate meter per group: truncated sum, mean and latest input rate."""
+    return rate_summary(df, "input_rows_per_second", by)
+
+
+def processing_rate(df: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
+    """The processing-rate meter per group: truncated sum, mean and latest processing rate."""
+    return rate_summary(df, "processed_rows_per_second", by)
+
+
 def phase_durations(df: DataFrame, by: Sequence[str] = RUN, running: bool = False,
                     bucket_width: int = 4096) -> DataFrame:
     """Cumulative milliseconds per trigger phase; a missing phase adds 0.

@@ -50,12 +50,12 @@ def input_rows_running(spark: SparkSession, folder: str) -> DataFrame:
 
 def input_rate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Truncated-sum input-rate meter, mean and latest rate per run."""
-    return P.rate_summary(_progress(spark, folder), "input_rows_per_second")
+    return P.input_rate(_progress(spark, folder))
 
 
 def processing_rate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Truncated-sum processing-rate meter, mean and latest rate per run."""
-    return P.rate_summary(_progress(spark, folder), "processed_rows_per_second")
+    return P.processing_rate(_progress(spark, folder))
 
 
 def phase_durations_total(spark: SparkSession, folder: str) -> DataFrame:

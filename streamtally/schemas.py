@@ -61,14 +61,6 @@ METRIC_SAMPLE_SCHEMA = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
-WINDOW_COUNT_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
-    T.StructField("Zipcode", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
-
 def window_count_schema(keys: tuple[str, ...] | list[str]) -> T.StructType:
     """Schema of a flat windowed-count table keyed by ``keys``."""
     return T.StructType(

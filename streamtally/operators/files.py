@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.time import floor_time, seconds_between
+from streamtally.operators.scan import running_sums
 from streamtally.schemas import POSTAL_FIELDS
 
 
@@ -103,17 +104,19 @@ def _row_hash(seed_tag: str, position: Column) -> Column:
     return F.xxhash64(*parts)
 
 
-def content_fingerprints(records: DataFrame) -> DataFrame:
+def content_fingerprints(records: DataFrame, bucket_lines: int = 65536) -> DataFrame:
     """One row per file with a fingerprint of its content, line order included.
 
-    Each row is hashed with its position in the file and every declared field
-    (with null flags, so null never equals a value); XOR over the file and the
-    line count form the fingerprint. Two independent 64-bit hashes make an
-    accidental match negligible.
+    Each row is hashed with its position in the file (its rank by line
+    number, counted in buckets of line numbers so a huge file is not ranked
+    in one task) and every declared field, with null flags so null never
+    equals a value. XOR over the file and the line count form the
+    fingerprint; two independent 64-bit hashes make an accidental match
+    negligible.
     """
-    position = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
-    rows = records.withColumn("_pos", position)
-    return rows.groupBy("file_name").agg(
+    ranked = running_sums(records, ["file_name"], ["line_no"], {"_pos": F.lit(1)},
+                          F.floor(F.col("line_no") / bucket_lines))
+    return ranked.groupBy("file_name").agg(
         F.max("listed_at").alias("listed_at"),
         F.count(F.lit(1)).alias("rows"),
         F.bit_xor(_row_hash("a", F.col("_pos"))).alias("_h1"),

@@ -59,7 +59,7 @@ def read_progress(spark: SparkSession, path: str, streaming: bool = False,
     """Read a progress log under the declared nested schema, in batch or as a stream."""
     if streaming:
         reader = (spark.readStream.schema(PROGRESS_SCHEMA).option("mode", "PERMISSIVE")
-                  .option("recursiveFileLookup", "true").option("maxFileAge", "36500d"))
+                  .option("recursiveFileLookup", "true"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.json(path)

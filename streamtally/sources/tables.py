@@ -17,9 +17,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     The schema is taken from the stored table, so the stream never infers one.
     """
     schema = read_table(spark, folder, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("maxFileAge", "36500d"))
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

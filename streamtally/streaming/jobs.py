@@ -47,7 +47,8 @@ def file_time() -> Column:
 def window_counts_stream(spark: SparkSession, source: str, keys: Sequence[str] = ("Zipcode",),
                          size: str = "1 minute", slide: str | None = None, delay: str = "1 minute",
                          clock: Column | None = None, raw_lines: bool = False,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         max_file_age: str | None = None) -> DataFrame:
     """The counting plan over a landing folder, not yet started.
 
     Records are decoded under the declared schema (``raw_lines`` decodes each
@@ -58,10 +59,11 @@ def window_counts_stream(spark: SparkSession, source: str, keys: Sequence[str] =
     tune_file_listing(spark)
     if raw_lines:
         # Stamp before decoding: file metadata is only visible on the scan itself.
-        lines = stamp_arrival(read_lines_stream(spark, source, max_files_per_trigger), "arrival", clock)
+        lines = stamp_arrival(read_lines_stream(spark, source, max_files_per_trigger, max_file_age),
+                              "arrival", clock)
         stamped = decode_lines(lines, "line", POSTAL_SCHEMA, keep=("arrival",), flags=False)
     else:
-        records = read_json_stream(spark, source, POSTAL_SCHEMA, max_files_per_trigger)
+        records = read_json_stream(spark, source, POSTAL_SCHEMA, max_files_per_trigger, max_file_age)
         stamped = stamp_arrival(records, "arrival", clock)
     return windowed_counts(stamped, list(keys), "arrival", size, slide, delay)
 
@@ -71,10 +73,11 @@ def start_window_counts(spark: SparkSession, source: str, output: str, checkpoin
                         slide: str | None = None, delay: str = "1 minute",
                         clock: Column | None = None, raw_lines: bool = False,
                         trigger: str | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        max_file_age: str | None = None) -> StreamingQuery:
     """Count rows per key per window of arrival time; append each closed window once as JSON."""
     counts = window_counts_stream(spark, source, keys, size, slide, delay, clock, raw_lines,
-                                  max_files_per_trigger)
+                                  max_files_per_trigger, max_file_age)
     return write_json_stream(counts, output, checkpoint, trigger)
 
 

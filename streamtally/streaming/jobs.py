@@ -23,7 +23,7 @@ from streamtally.operators.windows import stamp_arrival, windowed_counts
 from streamtally.schemas import POSTAL_SCHEMA
 from streamtally.sources.json_files import decode_lines, read_json_stream, read_lines_stream
 from streamtally.sources.progress_log import read_progress
-from streamtally.streaming.sinks import write_json_stream, write_table_stream
+from streamtally.streaming.sinks import start_with_partitions, write_json_stream, write_table_stream
 
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -74,11 +74,16 @@ def start_window_counts(spark: SparkSession, source: str, output: str, checkpoin
                         clock: Column | None = None, raw_lines: bool = False,
                         trigger: str | None = None,
                         max_files_per_trigger: int | None = None,
-                        max_file_age: str | None = None) -> StreamingQuery:
-    """Count rows per key per window of arrival time; append each closed window once as JSON."""
+                        max_file_age: str | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
+    """Count rows per key per window of arrival time; append each closed window once as JSON.
+
+    ``state_partitions`` sets the number of state partitions when the
+    checkpoint is new (by default the session's shuffle partition count).
+    """
     counts = window_counts_stream(spark, source, keys, size, slide, delay, clock, raw_lines,
                                   max_files_per_trigger, max_file_age)
-    return write_json_stream(counts, output, checkpoint, trigger)
+    return write_json_stream(counts, output, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def start_progress_ingest(spark: SparkSession, progress_folder: str, table: str, checkpoint: str,
@@ -99,7 +104,8 @@ def live_input_totals(progress: DataFrame) -> DataFrame:
 
 
 def start_live_input_totals(progress: DataFrame, query_name: str, checkpoint: str,
-                            trigger: str | None = None) -> StreamingQuery:
+                            trigger: str | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Keep the per-run totals table ``query_name`` current as progress records arrive.
 
     The totals live in the stream's state store (one small row per run); every
@@ -113,7 +119,7 @@ def start_live_input_totals(progress: DataFrame, query_name: str, checkpoint: st
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return start_with_partitions(writer, None, state_partitions, progress.sparkSession)
 
 
 def start_relabel_export(samples: DataFrame, rules: list[Rule], table: str, checkpoint: str,

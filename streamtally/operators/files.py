@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.time import floor_time, seconds_between
-from streamtally.operators.scan import running_sums
 from streamtally.schemas import POSTAL_FIELDS
 
 
@@ -104,18 +103,36 @@ def _row_hash(seed_tag: str, position: Column) -> Column:
     return F.xxhash64(*parts)
 
 
-def content_fingerprints(records: DataFrame, bucket_lines: int = 65536) -> DataFrame:
+def line_positions(records: DataFrame, bucket_lines: int = 65536) -> DataFrame:
+    """Records with ``_pos``, the 1-based rank of each row in its file by line number.
+
+    Ranks are taken within blocks of ``bucket_lines`` line numbers, so a huge
+    file is ranked by several tasks; rows past a file's first block add the
+    row count of the blocks before theirs. Only very large files have such
+    rows, so that small table joins back without moving the other rows.
+    """
+    block = F.floor(F.col("line_no") / bucket_lines)
+    blocked = records.withColumn("_block", block)
+    local = blocked.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("line_no")))
+    sizes = blocked.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sizes.withColumn("_before", F.sum("_n").over(earlier))
+               .where(F.col("_before").isNotNull()).select("file_name", "_block", "_before"))
+    joined = local.join(offsets, ["file_name", "_block"], "left")
+    return joined.withColumn("_pos", F.col("_local") + F.coalesce(F.col("_before"), F.lit(0))) \
+        .drop("_block", "_local", "_before")
+
+
+def content_fingerprints(records: DataFrame) -> DataFrame:
     """One row per file with a fingerprint of its content, line order included.
 
-    Each row is hashed with its position in the file (its rank by line
-    number, counted in buckets of line numbers so a huge file is not ranked
-    in one task) and every declared field, with null flags so null never
-    equals a value. XOR over the file and the line count form the
-    fingerprint; two independent 64-bit hashes make an accidental match
-    negligible.
+    Each row is hashed with its position in the file and every declared
+    field, with null flags so null never equals a value. XOR over the file and
+    the line count form the fingerprint; two independent 64-bit hashes make an
+    accidental match negligible.
     """
-    ranked = running_sums(records, ["file_name"], ["line_no"], {"_pos": F.lit(1)},
-                          F.floor(F.col("line_no") / bucket_lines))
+    ranked = line_positions(records)
     return ranked.groupBy("file_name").agg(
         F.max("listed_at").alias("listed_at"),
         F.count(F.lit(1)).alias("rows"),

@@ -44,3 +44,14 @@ def test_late_files(spark):
     assert set(got) == {"y", "w"}
     assert got["y"].lag_seconds == 540.0 and got["y"].watermark_before == T0 + dt.timedelta(minutes=9)
     assert got["w"].watermark_before == T0 + dt.timedelta(minutes=19)
+
+
+def test_line_positions_across_blocks(spark):
+    from streamtally.operators.files import line_positions
+
+    # Made-up file with gaps in its line numbers, ranked in blocks of 3 line numbers.
+    df = _rows(spark, [("f", n, 0, 0, str(n), None) for n in (1, 2, 5, 6, 7, 11, 12, 20)]
+               + [("g", 4, 0, 0, "x", None)])
+    got = {(r.file_name, r.line_no): r._pos for r in line_positions(df, bucket_lines=3).collect()}
+    assert [got[("f", n)] for n in (1, 2, 5, 6, 7, 11, 12, 20)] == list(range(1, 9))
+    assert got[("g", 4)] == 1

@@ -61,6 +61,9 @@ CASES = [
     ('  {"RecordNumber":5,"zipcode":7}  ', (5, None, None, None), False),
     ('{"RecordNumber":6,"Zipcode":{"a": 1},"Lat":1e2}', (6, '{"a": 1}', "1e2", None), False),
     ('{"RecordNumber":11,"Zipcode":"1.50","Lat":-0,"Decommisioned":[1, 2]}', (11, "1.50", "-0", "[1, 2]"), False),
+    ('{"RecordNumber":12,"Zipcode":0.0001,"Lat":12345678.5,"Decommisioned":0.12345678901234567}',
+     (12, "0.0001", "12345678.5", "0.12345678901234567"), False),
+    ('{"RecordNumber":13,"Zipcode":"a:1.50","Lat":17.96,"Decommisioned":1E+2}', (13, "a:1.50", "17.96", "1E+2"), False),
     ('{"RecordNumber":3000000000,"Zipcode":9}', (None, "9", None, None), True),
     ('{"RecordNumber":8,"City":"Caf\\u00e9 "}', (8, None, None, None), False),
     ('[{"RecordNumber":10}]', (None, None, None, None), True),

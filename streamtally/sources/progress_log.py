@@ -33,18 +33,22 @@ def record_progress(query: StreamingQuery, path: str, poll_seconds: float = 10.0
     that many batches complete.
     """
     spark = SparkSession.active()
+    # Keys of the reports seen at the last poll: recentProgress never holds more,
+    # so this stays bounded however long the query runs.
     seen: set[tuple[str, int, str]] = set()
     written = 0
     while True:
         active = query.isActive
         fresh = []
+        current = set()
         for report in query.recentProgress:
             key = (str(report["runId"]), report["batchId"], report["timestamp"])
+            current.add(key)
             if key not in seen:
-                seen.add(key)
                 text = getattr(report, "json", None)
                 fresh.append(text.replace("\n", " ") if isinstance(text, str)
                              else json.dumps(report, separators=(",", ":"), default=str))
+        seen = current
         if fresh:
             (spark.createDataFrame([(line,) for line in fresh], "value string")
              .coalesce(1).write.mode("append").text(path))

@@ -40,7 +40,11 @@ def tune_file_listing(spark: SparkSession) -> None:
 
 
 def file_time() -> Column:
-    """The landed file's modification time, as recorded by the file system."""
+    """The landed file's modification time, as the file system reports it (milliseconds).
+
+    Used as an arrival clock it makes reruns repeatable; windows and
+    watermarks are whole milliseconds, so the precision changes no window.
+    """
     return F.col("_metadata.file_modification_time")
 
 
@@ -48,13 +52,14 @@ def window_counts_stream(spark: SparkSession, source: str, keys: Sequence[str] =
                          size: str = "1 minute", slide: str | None = None, delay: str = "1 minute",
                          clock: Column | None = None, raw_lines: bool = False,
                          max_files_per_trigger: int | None = None,
-                         max_file_age: str | None = None) -> DataFrame:
+                         max_file_age: str | None = None, flat: bool = True) -> DataFrame:
     """The counting plan over a landing folder, not yet started.
 
     Records are decoded under the declared schema (``raw_lines`` decodes each
     text line itself, so a malformed line still counts under null keys). Each
     row is stamped with ``clock``: processing time by default, or for
-    example :func:`file_time`.
+    example :func:`file_time`. ``flat=False`` keeps ``window`` as a struct,
+    written as a nested object.
     """
     tune_file_listing(spark)
     if raw_lines:
@@ -65,7 +70,7 @@ def window_counts_stream(spark: SparkSession, source: str, keys: Sequence[str] =
     else:
         records = read_json_stream(spark, source, POSTAL_SCHEMA, max_files_per_trigger, max_file_age)
         stamped = stamp_arrival(records, "arrival", clock)
-    return windowed_counts(stamped, list(keys), "arrival", size, slide, delay)
+    return windowed_counts(stamped, list(keys), "arrival", size, slide, delay, flat)
 
 
 def start_window_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -75,14 +80,15 @@ def start_window_counts(spark: SparkSession, source: str, output: str, checkpoin
                         trigger: str | None = None,
                         max_files_per_trigger: int | None = None,
                         max_file_age: str | None = None,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        state_partitions: int | None = None, flat: bool = True) -> StreamingQuery:
     """Count rows per key per window of arrival time; append each closed window once as JSON.
 
     ``state_partitions`` sets the number of state partitions when the
-    checkpoint is new (by default the session's shuffle partition count).
+    checkpoint is new (by default the session's shuffle partition count);
+    ``flat=False`` writes each window as a nested object.
     """
     counts = window_counts_stream(spark, source, keys, size, slide, delay, clock, raw_lines,
-                                  max_files_per_trigger, max_file_age)
+                                  max_files_per_trigger, max_file_age, flat)
     return write_json_stream(counts, output, checkpoint, trigger, state_partitions=state_partitions)
 
 

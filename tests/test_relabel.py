@@ -176,3 +176,22 @@ def test_each_default_rule(spark):
             continue
         assert got[i].metric == metric, name
         assert {k: getattr(got[i], k) for k in LABELS if getattr(got[i], k) is not None} == labels, name
+
+
+def test_templates_keep_literal_dollars_and_backslashes(spark):
+    rules = [Rule(1, r"(\w+)\.(\w+)", "Value", r"a$b_$2\x", "gauge", (("app_id", "$1"),))]
+    df = spark.createDataFrame([(None, "i", "left.right", "Value", 1.0)],
+                               "scraped_at timestamp, instance string, name string, attribute string, value double")
+    row = relabel_metrics(df, rules).collect()[0]
+    assert row.metric == "a_b_right_x" and row.app_id == "left"
+
+
+def test_rule_tables_are_bounded(spark):
+    from streamtally.operators.relabel import MAX_RULES, load_rules
+
+    many = spark.range(MAX_RULES + 1).selectExpr(
+        "CAST(id AS INT) AS rule_order", "'x' AS name_pattern", "'Value' AS attribute",
+        "'x' AS name_template", "'gauge' AS metric_type",
+        "CAST(array() AS ARRAY<STRUCT<label: STRING, template: STRING>>) AS labels")
+    with pytest.raises(ValueError):
+        load_rules(many)

@@ -27,6 +27,12 @@ from streamtally.streaming.sinks import start_with_partitions, write_json_stream
 
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Files per micro-batch of the counting job. While a stream catches up on a
+# backlog, each batch creates state for every window it touches until the
+# watermark passes them, so bounded batches keep state to about one delay's
+# worth of windows.
+DEFAULT_FILES_PER_BATCH = 1000
+
 
 def tune_file_listing(spark: SparkSession) -> None:
     """Resolve each micro-batch's files with at most one listing task per core.
@@ -78,12 +84,13 @@ def start_window_counts(spark: SparkSession, source: str, output: str, checkpoin
                         slide: str | None = None, delay: str = "1 minute",
                         clock: Column | None = None, raw_lines: bool = False,
                         trigger: str | None = None,
-                        max_files_per_trigger: int | None = None,
+                        max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
                         max_file_age: str | None = None,
                         state_partitions: int | None = None, flat: bool = True) -> StreamingQuery:
     """Count rows per key per window of arrival time; append each closed window once as JSON.
 
-    ``state_partitions`` sets the number of state partitions when the
+    ``max_files_per_trigger`` bounds each micro-batch (None: everything that
+    has landed in one batch). ``state_partitions`` sets the number of state partitions when the
     checkpoint is new (by default the session's shuffle partition count);
     ``flat=False`` writes each window as a nested object.
     """

@@ -6,10 +6,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from streamtally.functions.json_lines import line_is_blank
+from streamtally.functions.json_lines import decode_json_line, line_is_blank, parse_json_line
 from streamtally.functions.time import floor_time, seconds_between
-from streamtally.schemas import POSTAL_FIELDS
+from streamtally.schemas import POSTAL_FIELDS, POSTAL_SCHEMA
 
 
 def _all_null(fields: tuple[str, ...]) -> Column:
@@ -30,28 +31,29 @@ def file_row_counts(records: DataFrame, hot_key: str = "736", key: str = "Zipcod
     )
 
 
-def line_decode_stats(lines: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Per file: lines, empty lines and the decode outcome of the others.
+def line_decode_stats(lines: DataFrame, schema: T.StructType = POSTAL_SCHEMA) -> DataFrame:
+    """Per file: lines, empty lines and the decode outcome of the others, in one aggregation.
 
-    ``lines`` holds every raw line (``file_name``, ``line``); ``decoded`` is
-    :func:`streamtally.sources.decode_lines` over the same lines, keeping
-    ``file_name``. Repeated lines count each time.
+    ``lines`` holds every raw line (``file_name``, ``line``). Malformed lines
+    are not one JSON object; mistyped ones are objects with a field of the
+    wrong type; undeclared ones have a key outside the schema; clean ones are
+    objects that are neither. Repeated lines count each time.
     """
-    totals = lines.groupBy("file_name").agg(
+    parses = parse_json_line(F.col("line"), schema)
+    parsed = lines.select("file_name", line_is_blank(F.col("line")).alias("_blank"),
+                          *[c.alias(n) for n, c in parses.items()])
+    flags = decode_json_line(F.col("_parsed"), F.col("_keys"), schema)
+    blank = F.col("_blank")
+    obj = ~blank & ~flags["malformed"]
+    mistyped = obj & flags["corrupt"]
+    undeclared = obj & flags["undeclared"]
+    return parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(line_is_blank(F.col("line"))).alias("empty_lines"))
-    obj = ~F.col("malformed")
-    mistyped = obj & F.col("corrupt")
-    outcomes = decoded.groupBy("file_name").agg(
-        F.count_if(F.col("malformed")).alias("malformed"),
+        F.count_if(blank).alias("empty_lines"),
+        F.count_if(~blank & flags["malformed"]).alias("malformed"),
         F.count_if(mistyped).alias("mistyped"),
-        F.count_if(obj & F.col("undeclared")).alias("undeclared"),
-        F.count_if(obj & ~mistyped & ~F.col("undeclared")).alias("clean"))
-    zero = F.lit(0).cast("long")
-    return (totals.join(outcomes, "file_name", "left")
-            .select("file_name", "lines", "empty_lines",
-                    *[F.coalesce(F.col(c), zero).alias(c)
-                      for c in ("malformed", "mistyped", "undeclared", "clean")]))
+        F.count_if(undeclared).alias("undeclared"),
+        F.count_if(obj & ~mistyped & ~undeclared).alias("clean"))
 
 
 def files_of(records: DataFrame) -> DataFrame:

@@ -39,8 +39,7 @@ def decode_zip_lines(spark: SparkSession, folder: str) -> DataFrame:
 def zip_line_decode_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: lines, empty, malformed, mistyped, undeclared-field and clean lines."""
     lines = spread_rows(read_table(spark, folder, "zip_lines").select("file_name", "line"))
-    decoded = decode_lines(lines, "line", POSTAL_SCHEMA, keep=("file_name",))
-    return line_decode_stats(lines, decoded)
+    return line_decode_stats(lines, POSTAL_SCHEMA)
 
 
 def file_row_counts(spark: SparkSession, folder: str) -> DataFrame:

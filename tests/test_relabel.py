@@ -179,6 +179,7 @@ def test_each_default_rule(spark):
 
 
 def test_templates_keep_literal_dollars_and_backslashes(spark):
+    # A made-up rule whose template holds a literal dollar sign and backslash.
     rules = [Rule(1, r"(\w+)\.(\w+)", "Value", r"a$b_$2\x", "gauge", (("app_id", "$1"),))]
     df = spark.createDataFrame([(None, "i", "left.right", "Value", 1.0)],
                                "scraped_at timestamp, instance string, name string, attribute string, value double")
@@ -189,6 +190,7 @@ def test_templates_keep_literal_dollars_and_backslashes(spark):
 def test_rule_tables_are_bounded(spark):
     from streamtally.operators.relabel import MAX_RULES, load_rules
 
+    # A made-up rule table one row over the limit.
     many = spark.range(MAX_RULES + 1).selectExpr(
         "CAST(id AS INT) AS rule_order", "'x' AS name_pattern", "'Value' AS attribute",
         "'x' AS name_template", "'gauge' AS metric_type",

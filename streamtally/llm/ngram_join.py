@@ -180,11 +180,12 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     placed = stored(grouped.join(lead_roots, "gram"), "grouped")
     x, y = placed.where("root <> lead_root").alias("x"), placed.alias("y")
     total = F.col("x.size") + F.col("y.size")
-    shared_most = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    # Holds for the first n-gram that a matching pair shares: nothing ahead of it is in common.
+    most = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     second = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.root") != F.col("y.root"))
                     & ((F.col("y.root") == F.col("y.lead_root")) | (F.col("x.class") < F.col("y.class")))
                     & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
-                    & (shared_most * (100 + percent) >= total * percent - (100 + percent) * F.least("x.at", "y.at")))
+                    & (most * (100 + percent) >= total * percent))
     pairs = second.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
     done = first.select("a", "b").union(first.select("b", "a"))
     rest = linked(checked(pairs.join(done, ["a", "b"], "left_anti")), docs, n, percent)

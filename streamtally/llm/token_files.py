@@ -12,6 +12,7 @@ sorted by document id.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -108,25 +109,53 @@ class HuffmanCode:
         return out
 
 
+# A comma or full stop that ends a word, and nothing more.
+WORD_END = re.compile(r"(?<=[^\W_])([.,]) ")
+
+
+def blank_separated(text: str) -> list[str]:
+    """The text's words, commas and full stops apart, in the case the model reads them in.
+
+    Texts that may hold special tokens, which are told by their case, stay as they are.
+    """
+    if "<" not in text:
+        text = text.encode().lower().decode()  # of bytes: only A-Z change
+        text = WORD_END.sub(r" \1 ", text.replace("\n", " "))
+    return text.replace("\n", " ").split(" ")
+
+
+def word_ids(tokenizer: str) -> UnitIds:
+    """Ids of blank-separated words under a tokenizers JSON file's content."""
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    own, as_bytes = Tokenizer.from_str(tokenizer), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def encode(words: list[str]) -> list[list[int]]:
+        # The rules ahead of the model don't divide words of letters alone.
+        plain = [w if w.isascii() else own.normalizer.normalize_str(w) for w in words]
+        plain = [w if w.isalpha() and w.islower() else "" for w in plain]
+        others = iter(own.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        return [[t.id for t in own.model.tokenize(p if p.isascii() else as_bytes.pre_tokenize_str(p)[0][0])]
+                if p else next(others).ids for p in plain]
+
+    return UnitIds(encode)
+
+
 def tokenised(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of every text, ``end_id`` last.
 
-    ``tokenizer`` is a tokenizers JSON file's content for a model that drops
-    white space, so that blank-separated parts can be encoded on their own.
+    ``tokenizer`` is a tokenizers JSON file's content for a model that ignores
+    case and drops white space, so that words can be encoded on their own. Null
+    texts count as empty, repeated rows are encoded one by one, and further
+    columns are ignored.
     """
     def encode(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        def make() -> UnitIds:
-            from tokenizers import Tokenizer
-
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            own = Tokenizer.from_str(tokenizer)
-            return UnitIds(lambda units: [e.ids for e in own.encode_batch_fast(units, add_special_tokens=False)])
-
-        units = in_worker(("tokenizer", hash(tokenizer)), make)
+        units = in_worker(("tokenizer", hash(tokenizer)), lambda: word_ids(tokenizer))
         for batch in text_batches(batches):
-            texts = [(t or "").replace("\n", " ").split(" ") for t in batch.column(1).to_pylist()]
+            texts = [blank_separated(t or "") for t in batch.column(1).to_pylist()]
             ids, lengths = units.of(texts)
             ids = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4").tobytes()
             edges = np.concatenate([[0], np.cumsum(lengths + 1)]) * 4

@@ -7,12 +7,21 @@ their words, so looking ids up is far cheaper than encoding every word again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain, islice
 
 import numpy as np
 
 KEPT_UNITS = 1_000_000
 
 
+class Codes(dict):
+    """Numbers units in the order in which they are first looked up."""
+
+    def __missing__(self, unit: str) -> int:
+        self[unit] = code = len(self)
+        return code
+
+
 class UnitIds:
     """``encode`` turns a list of units into a list of id lists. Memory is bounded by ``limit`` units."""
 
@@ -21,23 +30,20 @@ class UnitIds:
         self.clear()
 
     def clear(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.ids, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self.codes, self.ids, self.edges = Codes(), np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def of(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the number of ids of each text."""
         if len(self.codes) > self.limit:
             self.clear()
-        units = [u for text in texts for u in text]
-        if new := [u for u in dict.fromkeys(units) if u not in self.codes]:
-            found = self.encode(new)
-            self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
-            self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, found), np.int64, len(found))])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32)])
-        codes = np.fromiter(map(self.codes.__getitem__, units), np.int64, len(units))
-        lengths = self.lengths[codes]
-        after = np.cumsum(lengths)
-        starts = (np.cumsum(self.lengths) - self.lengths)[codes]
-        ids = self.ids[np.repeat(starts - after + lengths, lengths) + np.arange(after[-1] if len(after) else 0)]
-        edges = np.concatenate([[0], after])[np.cumsum([0, *map(len, texts)])]
-        return ids, np.diff(edges)
+        known, sizes = len(self.codes), list(map(len, texts))
+        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(texts)), np.int64, sum(sizes))
+        if len(self.codes) > known:
+            found = self.encode(list(islice(self.codes, known, None)))
+            self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum(list(map(len, found)))])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        starts = self.edges[codes]
+        lengths = self.edges[codes + 1] - starts
+        after = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.repeat(starts - after[:-1], lengths) + np.arange(after[-1])]
+        return ids, np.diff(after[np.cumsum([0, *sizes])])

@@ -85,7 +85,8 @@ class SentencePieceCodec:
         self.tokenizer = Tokenizer(core)
         self.tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(),
                                                     *[decoders.Strip(" ", 1, 0)] * self.prefix])
-        self.units = UnitIds(lambda units: [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)])
+        self.units = UnitIds(lambda units: [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)],
+                             limit=200_000)
         self.parts = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
     def normalise(self, text: str) -> str:

@@ -7,5 +7,4 @@
 - ``progress``: stream health analytics over progress records.
 - ``relabel``: ordered regex rules turning metric samples into labelled series.
 - ``scan``: ordered operations (running sums, previous row, top-k) that split hot groups.
-- ``partitioning``: spreading CPU-heavy per-row work over all cores.
 """

@@ -156,15 +156,17 @@ def redelivered_files(records: DataFrame) -> DataFrame:
             .select("file_name", F.col("_first.file_name").alias("original_file"), "rows"))
 
 
-def late_rows_by_hour(records: DataFrame, delay: str = "1 minute") -> DataFrame:
+def late_rows_by_hour(records: DataFrame, delay: str = "1 minute", window_seconds: int = 60) -> DataFrame:
     """Per UTC hour of arrival: files and rows, and those an event-time stream would drop.
 
-    A file is late when its producer time is already behind the watermark
-    standing when it was listed (see :func:`watermark_before_arrival`); its
-    rows then fall behind the watermark and are lost to event-time windows.
+    A file's rows are lost when the window of its producer time had closed
+    before the file was listed: the window's end is at or before the watermark
+    (see :func:`watermark_before_arrival`). Rows behind the watermark whose window
+    is still open are counted.
     """
     marked = watermark_before_arrival(files_of(records), delay)
-    late = F.coalesce(F.col("file_time") < F.col("watermark_before"), F.lit(False))
+    window_end = floor_time(F.col("file_time"), window_seconds) + F.expr(f"INTERVAL {window_seconds} SECONDS")
+    late = F.coalesce(window_end <= F.col("watermark_before"), F.lit(False))
     out = marked.groupBy(floor_time(F.col("listed_at"), 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"),
         F.count_if(late).alias("late_files"),

@@ -20,9 +20,6 @@ from streamtally.functions.names import normalize_metric_name
 # Label columns a rule may fill, in output order.
 LABELS = ("app_id", "app_name", "query_name", "executor_id")
 
-# Rule tables are configuration; refuse anything that is clearly not.
-MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -39,9 +36,7 @@ class Rule:
 def load_rules(rules: DataFrame) -> list[Rule]:
     """Read a rule table (``rule_order``, ``name_pattern``, ``attribute``,
     ``name_template``, ``metric_type``, ``labels``) in priority order."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} relabel rules; a rule table is configuration")
+    rows = rules.collect()
     out = [Rule(r["rule_order"], r["name_pattern"], r["attribute"], r["name_template"],
                 r["metric_type"], tuple((lab["label"], lab["template"]) for lab in (r["labels"] or [])))
            for r in rows]

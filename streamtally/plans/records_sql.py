@@ -77,13 +77,14 @@ WITH f AS (
   SELECT file_name, max(listed_at) AS la, max(file_time) AS ft, count(*) AS n
   FROM zip_records GROUP BY file_name
 ), w AS (
-  SELECT a.*, (SELECT max(b.ft) FROM f b WHERE b.la < a.la) - INTERVAL 1 MINUTE AS wb FROM f a
+  SELECT a.*, (SELECT max(b.ft) FROM f b WHERE b.la < a.la) - INTERVAL 1 MINUTE AS wb,
+         make_timestamp((epoch_us(ft) // 60000000 + 1) * 60000000) AS closes FROM f a
 )
 SELECT make_timestamp((epoch_us(la) // 3600000000) * 3600000000) AS hour_start,
        count(*) AS files, CAST(sum(n) AS BIGINT) AS rows,
-       count(*) FILTER (WHERE ft < wb) AS late_files,
-       CAST(coalesce(sum(n) FILTER (WHERE ft < wb), 0) AS BIGINT) AS late_rows,
-       coalesce(sum(n) FILTER (WHERE ft < wb), 0) / sum(n) AS late_share
+       count(*) FILTER (WHERE closes <= wb) AS late_files,
+       CAST(coalesce(sum(n) FILTER (WHERE closes <= wb), 0) AS BIGINT) AS late_rows,
+       coalesce(sum(n) FILTER (WHERE closes <= wb), 0) / sum(n) AS late_share
 FROM w GROUP BY ALL
 """
 

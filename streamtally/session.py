@@ -24,11 +24,13 @@ RECOMMENDED_CONF: dict[str, str] = {
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[8]", shuffle_partitions: int | None = None,
                   app_name: str = "streamtally", extra: dict[str, str] | None = None,
                   rocksdb_state: bool = False) -> SparkSession:
     """A session with the recommended settings; on a cluster pass the master URL.
 
+    Without ``shuffle_partitions``, the cluster's own setting holds.
+
     ``rocksdb_state`` moves streaming state off the heap; like the shuffle
     partition count, the state store of a stream is fixed by its checkpoint
     at the first start.
@@ -36,8 +38,9 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
     if rocksdb_state:
         extra = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE, **(extra or {})}
     builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.ui.enabled", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

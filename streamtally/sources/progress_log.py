@@ -6,9 +6,11 @@ import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.schemas import PROGRESS_SCHEMA
+from streamtally.sources.tables import ANY_AGE, is_folder
 
 
 def write_progress_log(progress: DataFrame, path: str, mode: str = "append") -> None:
@@ -19,6 +21,17 @@ def write_progress_log(progress: DataFrame, path: str, mode: str = "append") ->
     progress.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
+def logged_reports(spark: SparkSession, path: str, query: StreamingQuery) -> set[tuple[str, int, str]]:
+    """Keys of the query's latest reports that the log at ``path`` already holds."""
+    recent = [r["timestamp"] for r in query.recentProgress]
+    if not recent or not is_folder(spark, path):
+        return set()
+    own = read_progress(spark, path).where(F.col("runId") == str(query.runId))
+    last = own.agg(F.max("timestamp")).first()[0]
+    kept = own.where(F.col("timestamp") >= min(min(recent), last or "")).select("runId", "batchId", "timestamp")
+    return {tuple(r) for r in kept.collect()}
+
+
 def record_progress(query: StreamingQuery, path: str, poll_seconds: float = 10.0,
                     until_stopped: bool = True) -> int:
     """Append the progress reports of a running query to ``path`` as JSON Lines.
@@ -28,14 +41,15 @@ def record_progress(query: StreamingQuery, path: str, poll_seconds: float = 10.0
     writer, so ``path`` may be any shared file system. Each poll adds whole
     files only, so a folder stream never sees half a report. Runs until the
     query stops (or once, with ``until_stopped=False``); returns the number of
-    reports written. ``recentProgress`` keeps the latest reports only
-    (``spark.sql.streaming.numRecentProgressUpdates``), so poll more often than
-    that many batches complete.
+    reports written. Reports already in the log are not written again, so it can
+    be called repeatedly. ``recentProgress`` keeps the latest reports only
+    (``spark.sql.streaming.numRecentProgressUpdates``); if reports were dropped
+    between two polls, the new ones are written and an error is raised.
     """
     spark = SparkSession.active()
     # Keys of the reports seen at the last poll: recentProgress never holds more,
     # so this stays bounded however long the query runs.
-    seen: set[tuple[str, int, str]] = set()
+    seen = logged_reports(spark, path, query)
     written = 0
     while True:
         active = query.isActive
@@ -48,11 +62,15 @@ def record_progress(query: StreamingQuery, path: str, poll_seconds: float = 10.0
                 text = getattr(report, "json", None)
                 fresh.append(text.replace("\n", " ") if isinstance(text, str)
                              else json.dumps(report, separators=(",", ":"), default=str))
-        seen = current
+        missed = bool(seen) and bool(current) and not seen & current
+        seen = current or seen
         if fresh:
             (spark.createDataFrame([(line,) for line in fresh], "value string")
              .coalesce(1).write.mode("append").text(path))
             written += len(fresh)
+        if missed:
+            raise RuntimeError("progress reports were dropped between two polls; poll more often or raise "
+                               "spark.sql.streaming.numRecentProgressUpdates")
         if not until_stopped or not active:
             return written
         time.sleep(poll_seconds)
@@ -63,7 +81,7 @@ def read_progress(spark: SparkSession, path: str, streaming: bool = False,
     """Read a progress log under the declared nested schema, in batch or as a stream."""
     if streaming:
         reader = (spark.readStream.schema(PROGRESS_SCHEMA).option("mode", "PERMISSIVE")
-                  .option("recursiveFileLookup", "true"))
+                  .option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.json(path)

@@ -84,3 +84,17 @@ def test_decode_edge_cases(spark):
     assert got[0].undeclared
     assert got[index['  {"RecordNumber":5,"zipcode":7}  ']].undeclared
     assert not got[index['{"RecordNumber":4}\r']].undeclared
+
+
+def test_only_one_json_object_per_line_is_clean(spark):
+    # Corrupted on purpose.
+    lines = ['{"Zipcode":"736"} trailing', '{"Zipcode":"1"}{"Zipcode":"2"}', '{"Zipcode":"1"}}', "{'Zipcode':'1'}", '{"Zipcode":"1"',
+             '{"Zipcode":"1","Zipcode":"2"}', '{"Zipcode":"1"} ']
+    rows = decode_lines(spark.createDataFrame([(x,) for x in lines], "line string"), "line", keep=("line",)).collect()
+    assert {r.line: (r.corrupt, r.Zipcode is None) for r in rows} == {x: (i < 5, i < 5) for i, x in enumerate(lines)}
+
+
+def test_long_decimals_keep_their_text(spark):
+    line = '{"Lat":1234567.12345678901}'
+    row = decode_lines(spark.createDataFrame([(line,)], "line string"), "line").first()
+    assert row.Lat == "1234567.12345678901"

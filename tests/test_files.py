@@ -3,7 +3,7 @@ null handling, ties in listing time, and the watermark standing at arrival."""
 
 import datetime as dt
 
-from streamtally.operators.files import late_files, redelivered_files
+from streamtally.operators.files import late_files, late_rows_by_hour, redelivered_files
 from streamtally.schemas import POSTAL_FIELDS
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
@@ -55,3 +55,13 @@ def test_line_positions_across_blocks(spark):
     got = {(r.file_name, r.line_no): r._pos for r in line_positions(df, bucket_lines=3).collect()}
     assert [got[("f", n)] for n in (1, 2, 5, 6, 7, 11, 12, 20)] == list(range(1, 9))
     assert got[("g", 4)] == 1
+
+
+def test_rows_are_lost_only_once_their_window_has_closed(spark):
+    # Three made-up files; the first sets the watermark to 10:01:30.
+    rows = [("a", "2026-03-02 11:00:00", "2026-03-02 10:02:30"), ("b", "2026-03-02 11:00:10", "2026-03-02 10:01:10"),
+            ("c", "2026-03-02 11:00:10", "2026-03-02 10:00:50")]
+    records = spark.createDataFrame(rows, "file_name string, l string, f string").selectExpr(
+        "file_name", "timestamp(l) AS listed_at", "timestamp(f) AS file_time")
+    row = late_rows_by_hour(records).first()
+    assert (row["files"], row.late_files) == (3, 1)

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from streamtally.operators.relabel import Rule, relabel_metrics
+from streamtally.operators.relabel import Rule, load_rules, relabel_metrics
 from streamtally.plans import metrics
 from tests import brute
 from tests.compare import same_rows
@@ -187,13 +187,10 @@ def test_templates_keep_literal_dollars_and_backslashes(spark):
     assert row.metric == "a_b_right_x" and row.app_id == "left"
 
 
-def test_rule_tables_are_bounded(spark):
-    from streamtally.operators.relabel import MAX_RULES, load_rules
-
-    # A made-up rule table one row over the limit.
-    many = spark.range(MAX_RULES + 1).selectExpr(
-        "CAST(id AS INT) AS rule_order", "'x' AS name_pattern", "'Value' AS attribute",
+def test_rule_tables_of_any_size_are_read_in_order(spark):
+    # A made-up rule table.
+    many = spark.range(3000).selectExpr(
+        "CAST(3000 - id AS INT) AS rule_order", "'x' AS name_pattern", "'Value' AS attribute",
         "'x' AS name_template", "'gauge' AS metric_type",
         "CAST(array() AS ARRAY<STRUCT<label: STRING, template: STRING>>) AS labels")
-    with pytest.raises(ValueError):
-        load_rules(many)
+    assert [r.rule_order for r in load_rules(many)] == list(range(1, 3001))

@@ -2,12 +2,15 @@
 older and newer engines (all lines made up for the test)."""
 
 import json
+import os
+import time
 
 from pyspark.sql import types as T
 
 from streamtally.operators.progress import flatten_progress
-from streamtally.sources.json_files import read_json
+from streamtally.sources.json_files import read_json, read_json_stream
 from streamtally.sources.progress_log import read_progress, write_progress_log
+from streamtally.sources.tables import read_table_stream
 
 SCHEMA = T.StructType([T.StructField("id", T.IntegerType())]
                       + [T.StructField(n, T.StringType()) for n in ("k", "x", "b", "_corrupt_record")])
@@ -49,3 +52,25 @@ def test_progress_logs_of_both_engine_layouts(spark, tmp_path):
     write_progress_log(read_progress(spark, str(tmp_path / "log")).where("batchId IS NOT NULL"), str(copy))
     again = {r.batch_id: r for r in flatten_progress(read_progress(spark, str(copy))).collect()}
     assert set(again) == {0, 1} and again[1].offset_ms == 7
+
+
+def test_table_of_part_files_streams_whole(spark, tmp_path):
+    spark.range(90).repartition(3).write.parquet(str(tmp_path / "numbers.parquet"))
+    stream = read_table_stream(spark, str(tmp_path), "numbers")
+    query = (stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "checkpoint"))
+             .trigger(availableNow=True).start(str(tmp_path / "out")))
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 90
+
+
+def test_files_far_behind_the_newest_are_read(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, age_days in (("new", 0), ("old", 10)):
+        (landing / f"{name}.json").write_text('{"Zipcode": "1"}\n')
+        at = time.time() - age_days * 86400
+        os.utime(landing / f"{name}.json", (at, at))
+        query = (read_json_stream(spark, str(landing)).writeStream.format("parquet")
+                 .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start(str(tmp_path / "out")))
+        query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2

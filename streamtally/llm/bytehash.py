@@ -30,7 +30,7 @@ class ByteHashes:
 
     def __init__(self, data: np.ndarray, seed: int = 1):
         n = len(data)
-        size = 1 << max(21, n.bit_length())
+        size = 1 << max(20, n.bit_length())
         up, down = in_worker(("powers", size), lambda: (_powers(BASE, size), _powers(pow(BASE, -1, 2**64), size)))
         values = np.random.default_rng(seed).integers(0, 2**64, 256, dtype=np.uint64)
         self.down = down

@@ -19,7 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 UPPER_ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Bytes of text that a Python worker handles at a time.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 19
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,7 +52,7 @@ def ngram_frequencies(docs: DataFrame, n: int) -> np.ndarray:
         total = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in text_batches(batches, text=0):
             slots = np.concatenate(ngram_sets(batch.column(0).to_pylist(), n)) >> np.uint64(64 - SKETCH_BITS)
-            total += np.bincount(slots.astype(np.int64), minlength=len(total)).astype(np.uint32)
+            np.add.at(total, slots.astype(np.int64), np.uint32(1))
         yield pa.record_batch({"block": pa.array(range(len(total) // size), pa.int32()),
                                "counts": pa.array([b.tobytes() for b in total.reshape(-1, size)], pa.binary())})
 

@@ -86,7 +86,7 @@ class SentencePieceCodec:
         self.tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(),
                                                     *[decoders.Strip(" ", 1, 0)] * self.prefix])
         self.units = UnitIds(lambda units: [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)],
-                             limit=200_000)
+                             limit=100_000)
         self.parts = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
     def normalise(self, text: str) -> str:
@@ -133,6 +133,7 @@ def encode_texts(docs: DataFrame, model: bytes, threads: int = 1) -> DataFrame:
                 for text, start, end in zip(texts[:20], edges, edges[1:]):
                     if own.encode(text) != ids[start:end].tolist():
                         raise ValueError(f"ids differ from the SentencePiece library's: {text[:200]!r}")
+                del own
             yield pa.record_batch({"doc_id": batch.column(0),
                                    "ids": pa.ListArray.from_arrays(pa.array(edges), pa.array(ids.astype(np.int32)))})
 

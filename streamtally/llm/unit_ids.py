@@ -11,7 +11,7 @@ from itertools import chain, islice
 
 import numpy as np
 
-KEPT_UNITS = 1_000_000
+KEPT_UNITS = 1_500_000
 
 
 class Codes(dict):

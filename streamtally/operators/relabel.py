@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.names import normalize_metric_name
+from streamtally.functions.time import floor_time
+from streamtally.operators.scan import previous_in_order
 
 # Label columns a rule may fill, in output order.
 LABELS = ("app_id", "app_name", "query_name", "executor_id")
@@ -43,6 +45,49 @@ def load_rules(rules: DataFrame) -> list[Rule]:
     return sorted(out, key=lambda r: r.rule_order)
 
 
+# Rules for a driver-wide metrics source: sample name, attribute, exported name
+# behind "spark_", type. Braces hold any text; {n} digits and {s} text that does
+# not end in "Second". {source} and {prefix} are filled in by the user.
+DEFAULT_RULES = """
+master.{m} Value master_{m} untyped
+worker.{m} Value worker_{m} untyped
+{a}.driver.{c}.{m} Value driver_{c}_{m} gauge
+{a}.driver.DAGScheduler.{m} Count driver_DAGScheduler_{m}_count counter
+{a}.driver.HiveExternalCatalog.{m} Count driver_HiveExternalCatalog_{m}_total counter
+{a}.driver.CodeGenerator.{m} Count driver_CodeGenerator_{m}_count counter
+{a}.driver.LiveListenerBus.{m} Count driver_LiveListenerBus_{m}_count counter
+{a}.driver.LiveListenerBus.{m} Value driver_LiveListenerBus_{m} gauge
+{a}.driver.{j}.StreamingMetrics.streaming.{m} Value driver_streaming_{m} untyped
+{a}.driver.spark.streaming.{q}.{m} Value driver_structured_streaming_{m} untyped
+{a}.{e}.executor.{m} Value executor_{m} gauge
+{a}.{e}.executor.{m} Count executor_{m}_total counter
+{a}.{n}.{d}.{m} Value executor_{d}_{m} gauge
+{a}.{n}.HiveExternalCatalog.{m} Count executor_HiveExternalCatalog_{m}_count counter
+{a}.{n}.CodeGenerator.{m} Count executor_CodeGenerator_{m}_count counter
+{a}.driver.{source}.{s} Count driver_{prefix}_{s}_count counter
+{a}.driver.{source}.{m}PerSecond Count driver_{prefix}_{m}_per_second_rate gauge
+{a}.driver.{source}.{m} Value driver_{prefix}_{m}_meter gauge
+{a}.driver.{source}.{m} Max driver_{prefix}_{m}_time_ms gauge
+"""
+_PARTS = {"n": r"(\d+)", "s": r"([\s\S]*)(?<!Second)", "c": "(DAGScheduler|BlockManager|jvm)",
+          "d": "(jvm|NettyBlockTransfer)"}
+_PART_LABELS = {"a": "app_id", "j": "app_name", "q": "query_name", "e": "executor_id", "n": "executor_id"}
+
+
+def default_rules(source: str, prefix: str) -> list[Rule]:
+    """Built-in rules for samples of the metrics source ``source``, exported under ``prefix``."""
+    rules = []
+    for order, line in enumerate(DEFAULT_RULES.strip().splitlines(), 1):
+        name, attribute, metric, kind = line.split()
+        parts = [p for p in re.findall(r"{(\w+)}", name) if p != "source"]
+        groups = {p: f"${i}" for i, p in enumerate(parts, 1)}
+        pattern = name.replace(".", r"\.").format(
+            source=re.escape(source), **{p: _PARTS.get(p, r"([\s\S]*)") for p in parts})
+        rules.append(Rule(order, pattern, attribute, "spark_" + metric.format(prefix=prefix, **groups), kind,
+                          tuple((_PART_LABELS[p], groups[p]) for p in parts if p in _PART_LABELS)))
+    return rules
+
+
 def _whole(pattern: str) -> str:
     # Anchor at both ends; \z also refuses a trailing line break.
     return f"^(?:{pattern})\\z"
@@ -173,6 +218,25 @@ def latest_values(series: DataFrame) -> DataFrame:
             .select(*keys, F.col("_last.t").alias("last_scraped_at"), F.col("_last.v").alias("value")))
 
 
+def hourly_history(series: DataFrame) -> DataFrame:
+    """Hourly summary of each labelled series, with how far counters rose.
+
+    A counter that falls has restarted from zero. Values that are not finite, and
+    negative counters, are left out. Values scraped at one time count once, as their greatest.
+    """
+    key = ["metric", "type", *LABELS, "instance"]
+    counter, v = F.col("type") == "counter", F.col("value")
+    usable = (F.abs(v) < float("inf")) & (~counter | (v >= 0))
+    scrapes = series.where(usable).groupBy(*key, "scraped_at").agg(F.max("value").alias("value"))
+    hour = floor_time(F.col("scraped_at"), 3600)
+    steps = previous_in_order(scrapes, key, "scraped_at", ["value"], hour)
+    rise = (F.when(F.col("prev_value").isNull(), 0.0).when(v < F.col("prev_value"), v).otherwise(v - F.col("prev_value")))
+    return steps.groupBy(*key, hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("scrapes"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"), F.max_by("value", "scraped_at").alias("last_value"),
+        F.sum(F.when(counter, rise)).alias("increase"))
+
+
 def executor_heap_peaks(series: DataFrame, metric: str = "spark_executor_jvm_heap_used") -> DataFrame:
     """Peak of one executor series per (application, executor); null and NaN ignored."""
     v = F.col("value")
@@ -188,7 +252,7 @@ def normalized_names(samples: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "LABELS", "Rule", "load_rules", "rule_for", "assign_rules", "classify_metrics",
+    "LABELS", "Rule", "load_rules", "default_rules", "hourly_history", "rule_for", "assign_rules", "classify_metrics",
     "relabel_metrics", "unmatched_names", "rule_hits", "series_cardinality", "latest_values",
     "executor_heap_peaks", "normalized_names",
 ]

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import relabel as R
-from streamtally.sources.tables import read_table
+from streamtally.sources.tables import read_table, written
 
 
 def _samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +68,13 @@ def latest_series_values(spark: SparkSession, folder: str) -> DataFrame:
 def executor_heap_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """Peak used heap per application executor."""
     return R.executor_heap_peaks(relabeled(spark, folder))
+
+
+def relabel_with_default_rules(spark: SparkSession, folder: str, source: str = "Tally", prefix: str = "tally") -> DataFrame:
+    """Samples as labelled series by the built-in rules, without a rule table."""
+    return R.relabel_metrics(_samples(spark, folder), R.default_rules(source, prefix))
+
+
+def metric_history_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """A table of hourly values per labelled series, with the rise of counters across restarts."""
+    return written(R.hourly_history(relabeled(spark, folder)), "metric-history")

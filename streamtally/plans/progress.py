@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import progress as P
+from streamtally.operators import reports
 from streamtally.operators.relabel import load_rules, relabel_metrics
-from streamtally.sources.tables import read_table
+from streamtally.sources.tables import read_table, written
 
 
 def _progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,9 +184,19 @@ def progress_metric_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def progress_metric_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Health metrics per application as labelled series, after the ordered relabel rules."""
+    """A table of health metrics per application as labelled series, after the ordered relabel rules."""
     samples = progress_metric_samples(spark, folder)
     rules = load_rules(read_table(spark, folder, "relabel_rules"))
     series = relabel_metrics(samples.selectExpr("CAST(NULL AS TIMESTAMP) AS scraped_at",
                                                 "CAST(NULL AS STRING) AS instance", "*"), rules)
-    return series.select("app_id", "metric", "type", "value")
+    return written(series.select("app_id", "metric", "type", "value"), "progress-series")
+
+
+def stream_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of over an hour in which a query reported nothing."""
+    return reports.outages(_progress(spark, folder))
+
+
+def batch_cost_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed cost of a batch and cost per thousand input rows of each query."""
+    return reports.batch_costs(_progress(spark, folder))

@@ -375,3 +375,27 @@ SELECT query_id, count(DISTINCT run_id) AS runs, count(*) AS reports,
          FILTER (WHERE act AND coalesce(len(state_operators), 0) > 0) AS latest_state_rows
 FROM c GROUP BY query_id
 """
+
+STREAM_OUTAGES_SQL = f"""
+WITH t AS (
+  SELECT id, {_instant('timestamp')} AS seen, list(DISTINCT runId) AS runs FROM query_progress GROUP BY ALL
+), s AS (
+  SELECT *, lag(seen) OVER w AS prior, lag(runs) OVER w AS runs_before
+  FROM t WHERE seen IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY seen)
+)
+SELECT id AS query_id, prior AS last_seen, seen AS resumed_at, (epoch_us(seen) - epoch_us(prior)) / 1e6 AS silent_s,
+       NOT list_has_any(runs, runs_before) AS restarted
+FROM s WHERE epoch_us(seen) - epoch_us(prior) > 3600000000
+"""
+
+BATCH_COST_MODEL_SQL = """
+WITH b AS (
+  SELECT id, numInputRows / 1000.0::DOUBLE AS x, durationMs['triggerExecution']::DOUBLE AS y
+  FROM query_progress WHERE numInputRows > 0 AND durationMs['triggerExecution'] IS NOT NULL
+)
+SELECT id AS query_id, count(*) AS batches,
+       CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS overhead_ms,
+       CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS ms_per_1000_rows,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN regr_r2(y, x) END AS r2
+FROM b GROUP BY id
+"""

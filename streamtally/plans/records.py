@@ -16,10 +16,11 @@ from streamtally.operators.files import (
     redelivered_files,
 )
 from streamtally.operators.keys import key_variants
+from streamtally.operators.places import latest_versions, name_counts, surge_hours, unique_records
 from streamtally.operators.windows import count_by, replay_window_counts
 from streamtally.schemas import POSTAL_FIELDS, POSTAL_SCHEMA
 from streamtally.sources.json_files import decode_lines
-from streamtally.sources.tables import read_table
+from streamtally.sources.tables import read_table, written
 
 ARRIVAL = "listed_at"
 
@@ -105,3 +106,26 @@ def late_rows_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def zip_key_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Postal codes stored in more than one text form, which the counts keep apart."""
     return key_variants(_records(spark, folder), "Zipcode")
+
+
+def clean_zip_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """A table that holds each delivered record once; corrupt lines go to a quarantine table."""
+    lines = decode_lines(read_table(spark, folder, "zip_lines"), "line", POSTAL_SCHEMA,
+                         keep=("file_name", "line_no", "listed_at", "line"), flags=False)
+    written(lines.where("corrupt").select("file_name", "line_no", "line"), "quarantined-lines")
+    return written(unique_records(lines.where("NOT corrupt"), POSTAL_FIELDS), "clean-records")
+
+
+def postal_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of each record number, in whatever order its files arrived."""
+    return latest_versions(_records(spark, folder), "RecordNumber", [f for f in POSTAL_FIELDS if f != "RecordNumber"])
+
+
+def zip_surge_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a postal code has far more rows than the day before suggests."""
+    return surge_hours(_records(spark, folder), "Zipcode", ARRIVAL)
+
+
+def zip_counts_by_city_normalised(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per city, whatever the case, accents and outer blanks of its name."""
+    return name_counts(_records(spark, folder), "City", "city")

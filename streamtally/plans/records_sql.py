@@ -99,3 +99,30 @@ SELECT code, count(*) AS variants, CAST(sum(n) AS BIGINT) AS rows,
        CAST(coalesce(sum(n) FILTER (WHERE raw <> code), 0) AS BIGINT) AS off_canonical_rows
 FROM v GROUP BY code HAVING count(*) > 1
 """
+
+POSTAL_DIRECTORY_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY RecordNumber
+                               ORDER BY file_time DESC, listed_at DESC, file_name DESC, line_no DESC) AS place
+  FROM zip_records WHERE RecordNumber IS NOT NULL
+), v AS (
+  SELECT RecordNumber, count(*) AS versions FROM (SELECT DISTINCT {_FIELDS} FROM r) GROUP BY ALL
+)
+SELECT {_FIELDS}, file_time AS as_of, versions FROM r JOIN v USING (RecordNumber) WHERE place = 1
+"""
+
+ZIP_SURGE_HOURS_SQL = """
+WITH h AS (
+  SELECT make_timestamp((epoch_us(listed_at) // 3600000000) * 3600000000) AS hour_start, Zipcode, count(*) AS n
+  FROM zip_records GROUP BY ALL
+), e AS (
+  SELECT a.hour_start, a.Zipcode, a.n AS count,
+         greatest(1.0::DOUBLE, coalesce(sum(b.n), 0)::DOUBLE / 24) AS expected
+  FROM h a LEFT JOIN h b ON a.Zipcode IS NOT DISTINCT FROM b.Zipcode AND b.hour_start < a.hour_start
+                        AND b.hour_start >= a.hour_start - INTERVAL 24 HOUR
+  GROUP BY a.hour_start, a.Zipcode, a.n
+)
+SELECT * FROM e
+WHERE count > expected + 3 * sqrt(expected)
+  AND hour_start >= (SELECT min(hour_start) FROM h) + INTERVAL 24 HOUR
+"""

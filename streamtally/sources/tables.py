@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamtally.session import work_folder
+
 
 # Longer than any file is old: a stream then reads late files however far they lie behind.
 ANY_AGE = "36500d"
@@ -21,6 +23,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as a new table in the shared work folder, and read from there."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a stream: every file that lands under the name is new input.

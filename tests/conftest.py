@@ -6,7 +6,7 @@ import pytest
 from streamtally.session import build_session
 
 TABLES = ("zip_records", "zip_lines", "stream_queries", "query_progress", "metric_samples",
-          "relabel_rules")
+          "relabel_rules", "sink_commits", "sink_rows")
 
 
 def data_dir() -> str:

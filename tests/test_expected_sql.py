@@ -5,12 +5,13 @@ import os
 
 import pytest
 
-from streamtally.plans import metrics, metrics_sql, progress, progress_sql, records, records_sql
+from streamtally.plans import metrics, metrics_sql, outputs, outputs_sql, progress, progress_sql, records, records_sql
 from tests.compare import same_rows
 from tests.conftest import data_dir, duck_for
 
 PAIRS = []
-for plans, sqls in ((records, records_sql), (progress, progress_sql), (metrics, metrics_sql)):
+for plans, sqls in ((records, records_sql), (progress, progress_sql), (metrics, metrics_sql),
+                    (outputs, outputs_sql)):
     for name in dir(sqls):
         if name.endswith("_SQL") and not name.startswith("_"):
             PAIRS.append((name[:-4].lower(), getattr(plans, name[:-4].lower()), getattr(sqls, name)))

@@ -97,8 +97,8 @@ def late_files(records: DataFrame, delay: str = "1 minute") -> DataFrame:
                     "rows"))
 
 
-def _row_hash(seed_tag: str, position: Column) -> Column:
-    parts: list[Column] = [F.lit(seed_tag), position]
+def _row_hash(seed_tag: str, *position: Column) -> Column:
+    parts: list[Column] = [F.lit(seed_tag), *position]
     for f in POSTAL_FIELDS:
         parts += [F.col(f), F.col(f).isNull()]
     return F.xxhash64(*parts)
@@ -141,13 +141,24 @@ def content_fingerprints(records: DataFrame) -> DataFrame:
         F.bit_xor(_row_hash("b", F.col("_pos"))).alias("_h2"))
 
 
+def possibly_repeated(records: DataFrame) -> DataFrame:
+    """The records of files that may share their content with another file.
+
+    Told by the number of rows and a hash that ignores their order, so that most
+    files need not be sorted to find out that nothing repeats them.
+    """
+    rough = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(_row_hash("")).alias("_h"))
+    repeated = rough.groupBy("_n", "_h").count().where("count > 1")
+    return records.join(rough.join(repeated, ["_n", "_h"]), "file_name", "left_semi")
+
+
 def redelivered_files(records: DataFrame) -> DataFrame:
     """Files repeating an earlier-listed file's content under a new name.
 
     ``original_file`` is the earliest-listed file with the same content (ties
     by name). Files listed together with the original are not redeliveries.
     """
-    prints = content_fingerprints(records)
+    prints = content_fingerprints(possibly_repeated(records))
     content = ["rows", "_h1", "_h2"]
     first = prints.groupBy(*content).agg(
         F.min(F.struct("listed_at", "file_name")).alias("_first"))

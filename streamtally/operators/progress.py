@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.time import epoch_millis, floor_time, parse_instant, seconds_between
@@ -309,25 +309,31 @@ def decayed_rates(df: DataFrame, rate: str = "input_rows_per_second",
     each group's last batch time, which makes results repeatable; pass a
     timestamp column (for example ``F.current_timestamp()``) for live values,
     and marks after it are ignored. ``mean_rate`` divides the marks by the time
-    from the group's first mark to ``as_of`` (null when that span is 0). Two
-    aggregation passes: the group's time bounds, then the decayed sums; the
-    bounds table has one row per group and is joined back by key.
+    from the group's first mark to ``as_of`` (null when that span is 0). Marks are
+    first summed per minute, decayed to that minute's end. Only those sums, one row
+    per group and minute, are then decayed on to ``as_of``.
     """
     out_by = list(by)
-    # Pooling everything is one group under a constant key, so the join stays an equi-join.
+    # Pooling everything is one group under a constant key.
     by = out_by or ["_all"]
     v = (active(progress_view(df)).where(F.col("ts").isNotNull())
          .select(*out_by, F.lit(1).alias("_all"), "ts",
                  truncated_rate(F.col(rate)).cast("double").alias("_v")))
     if as_of is not None:
         v = v.where(F.col("ts") <= as_of)
-    bounds = v.groupBy(*by).agg((F.max("ts") if as_of is None else F.max(as_of)).alias("as_of"),
-                                F.min("ts").alias("_first"))
-    joined = v.join(bounds, by)
-    age = seconds_between(F.col("as_of"), F.col("ts"))
-    out = joined.groupBy(*by, "as_of", "_first").agg(
-        F.sum("_v").alias("_total"),
-        *[(F.sum(F.col("_v") * F.exp(-age / F.lit(float(t)))) / F.lit(float(t))).alias(name)
+    minute_end = floor_time(F.col("ts"), 60) + F.expr("INTERVAL 60 SECONDS")
+
+    def decayed(value: str, later: str, earlier: str, seconds: int) -> Column:
+        return F.sum(F.col(value) * F.exp(-seconds_between(F.col(later), F.col(earlier)) / F.lit(float(seconds))))
+
+    minutes = v.withColumn("_end", minute_end).groupBy(*by, "_end").agg(
+        (F.max("ts") if as_of is None else F.max(as_of)).alias("_last"),
+        F.min("ts").alias("_first"), F.sum("_v").alias("_total"),
+        *[decayed("_v", "_end", "ts", t).alias(f"_{name}") for name, t in DECAY_WINDOWS.items()])
+    timed = minutes.withColumn("as_of", F.max("_last").over(Window.partitionBy(*by)))
+    out = timed.groupBy(*by, "as_of").agg(
+        F.min("_first").alias("_first"), F.sum("_total").alias("_total"),
+        *[(decayed(f"_{name}", "as_of", "_end", t) / F.lit(float(t))).alias(name)
           for name, t in DECAY_WINDOWS.items()])
     span = seconds_between(F.col("as_of"), F.col("_first"))
     return out.select(*out_by, "as_of", F.when(span > 0, F.col("_total") / span).alias("mean_rate"),
@@ -432,7 +438,7 @@ def watermark_lag(df: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
                                  F.max("_lag").alias("max_lag_s"), F.min("_lag").alias("min_lag_s"))
 
 
-def _comparable(df: DataFrame) -> list[Column]:
+def _comparable() -> list[Column]:
     """Every field of a progress record in a form that can be grouped on.
 
     Maps (which Spark cannot group by) become their entries sorted by key.
@@ -454,7 +460,7 @@ def _comparable(df: DataFrame) -> list[Column]:
 
 def duplicate_records(df: DataFrame) -> DataFrame:
     """Progress records written more than once (every field equal, NaN equal to NaN)."""
-    keyed = df.select(*_comparable(df))
+    keyed = df.select(*_comparable())
     return (keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select(F.col("id").alias("query_id"), F.col("runId").alias("run_id"),
@@ -462,12 +468,10 @@ def duplicate_records(df: DataFrame) -> DataFrame:
                     F.col("numInputRows").alias("num_input_rows"), "copies"))
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """Progress records with exact repeats removed, in the original nested shape."""
-    keys = [c.alias(f"_k{i}") for i, c in enumerate(_comparable(df))]
-    keyed = df.select(*keys, *df.columns)
-    return (keyed.groupBy(*[f"_k{i}" for i in range(len(keys))])
-            .agg(*[F.first(c).alias(c) for c in df.columns]).select(*df.columns))
+def _identified(df: DataFrame) -> DataFrame:
+    """The view of active batches with ``_record``, a hash that only exact repeats share."""
+    record = F.xxhash64(F.struct(*_comparable()).cast("string"))
+    return active(progress_view(df.withColumn("_record", record), keep=("_record",)))
 
 
 def source_offset_gaps(df: DataFrame, bucket_width: int = 4096) -> DataFrame:
@@ -476,7 +480,7 @@ def source_offset_gaps(df: DataFrame, bucket_width: int = 4096) -> DataFrame:
     Repeated records count once; runs of a query pool. The previous batch is
     the last record (by timestamp text) of the greatest smaller batch id.
     """
-    v = active(progress_view(distinct_records(df)))
+    v = _identified(df)
     last_of_batch = v.groupBy("query_id", "batch_id").agg(
         F.max(F.struct(F.col("ts_text").alias("t"), F.col("end_offset").alias("e")))["e"]
         .alias("end_offset"))
@@ -488,18 +492,18 @@ def source_offset_gaps(df: DataFrame, bucket_width: int = 4096) -> DataFrame:
         | (F.col("start_offset") != F.col("prev_end_offset"))
     return (gaps.where(F.col("prev_batch_id").isNotNull() & differs)
             .select("query_id", "run_id", "batch_id", "start_offset",
-                    F.col("prev_end_offset").alias("previous_end_offset")))
+                    F.col("prev_end_offset").alias("previous_end_offset"), "ts_text", "_record")
+            .distinct().drop("ts_text", "_record"))
 
 
-def slowest_batches(df: DataFrame, k: int = 5, spread: int = 64) -> DataFrame:
+def slowest_batches(df: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` slowest active batches of each query by whole-trigger time (repeats once)."""
-    v = (active(progress_view(distinct_records(df)))
-         .where(F.col("trigger_execution_ms").isNotNull()))
+    v = (_identified(df).where(F.col("trigger_execution_ms").isNotNull())
+         .select("query_id", "run_id", "batch_id", "trigger_execution_ms", "ts_text", "_record").distinct())
     order = [F.col("trigger_execution_ms").desc(), F.col("batch_id").asc(),
              F.col("run_id").asc(), F.col("ts_text").asc()]
-    top = top_k(v, ["query_id"], order, k, F.pmod(F.col("batch_id"), F.lit(spread)))
-    return top.select("query_id", F.col("rank").cast("int").alias("rank"), "run_id", "batch_id",
-                      "trigger_execution_ms")
+    return top_k(v, ["query_id"], order, k).select(
+        "query_id", F.col("rank").cast("int").alias("rank"), "run_id", "batch_id", "trigger_execution_ms")
 
 
 def with_app(df: DataFrame, queries: DataFrame) -> DataFrame:

@@ -76,17 +76,11 @@ def previous_in_order(df: DataFrame, partition: Sequence[str], order: str,
 
 
 def top_k(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: int,
-          spread: Column, rank_name: str = "rank") -> DataFrame:
+          rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows per partition in ``order`` (a total order), with their rank.
 
-    Two rounds: the top ``k`` within each (partition, spread) slice, then the
-    top ``k`` of those. A hot partition is sorted in slices, never whole.
+    Spark keeps only the first ``k`` of each task before it brings a partition
+    together, so a hot partition is never sorted whole.
     """
-    partition = list(partition)
-    first = (df.withColumn("_spread", spread)
-               .withColumn("_r", F.row_number().over(
-                   Window.partitionBy(*partition, "_spread").orderBy(*order)))
-               .where(F.col("_r") <= k).drop("_r", "_spread"))
-    final_w = Window.partitionBy(*partition).orderBy(*order)
-    return (first.withColumn(rank_name, F.row_number().over(final_w))
-                 .where(F.col(rank_name) <= k))
+    ranked = Window.partitionBy(*partition).orderBy(*order)
+    return df.withColumn(rank_name, F.row_number().over(ranked)).where(F.col(rank_name) <= k)

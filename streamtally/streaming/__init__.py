@@ -2,11 +2,11 @@
 ingest, live totals and metric relabelling export."""
 
 from streamtally.streaming.jobs import (
-    start_live_input_totals, start_progress_ingest, start_relabel_export, start_window_counts,
+    live_input_totals, start_live_input_totals, start_progress_ingest, start_relabel_export, start_window_counts,
 )
 from streamtally.streaming.sinks import drain, run_forever, write_json_stream, write_table_stream
 
 __all__ = [
-    "start_live_input_totals", "start_progress_ingest", "start_relabel_export", "start_window_counts",
-    "drain", "run_forever", "write_json_stream", "write_table_stream",
+    "live_input_totals", "start_live_input_totals", "start_progress_ingest", "start_relabel_export",
+    "start_window_counts", "drain", "run_forever", "write_json_stream", "write_table_stream",
 ]

@@ -23,7 +23,7 @@ from streamtally.operators.windows import stamp_arrival, windowed_counts
 from streamtally.schemas import POSTAL_SCHEMA
 from streamtally.sources.json_files import decode_lines, read_json_stream, read_lines_stream
 from streamtally.sources.progress_log import read_progress
-from streamtally.streaming.sinks import start_with_partitions, write_json_stream, write_table_stream
+from streamtally.streaming.sinks import write_json_stream, write_table_stream
 
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -109,30 +109,25 @@ def start_progress_ingest(spark: SparkSession, progress_folder: str, table: str,
     return write_table_stream(flatten_progress(records), table, checkpoint, trigger)
 
 
-def live_input_totals(progress: DataFrame) -> DataFrame:
-    """Per query run: active batches and rows ingested, kept current by streaming state."""
-    v = active(progress_view(progress))
-    return v.groupBy("query_id", "run_id").agg(F.count(F.lit(1)).alias("batches"),
-                                               F.sum("num_input_rows").alias("input_rows"))
+INPUT_ROWS_SCHEMA = "query_id string, run_id string, num_input_rows long"
 
 
-def start_live_input_totals(progress: DataFrame, query_name: str, checkpoint: str,
-                            trigger: str | None = None,
-                            state_partitions: int | None = None) -> StreamingQuery:
-    """Keep the per-run totals table ``query_name`` current as progress records arrive.
+def start_live_input_totals(progress: DataFrame, table: str, checkpoint: str,
+                            trigger: str | None = None) -> StreamingQuery:
+    """Append the input size of every active batch to a table as progress records arrive.
 
-    The totals live in the stream's state store (one small row per run); every
-    micro-batch republishes the whole table, and after a restart the first
-    batch publishes it again from the checkpointed state.
+    :func:`live_input_totals` adds them up. The totals thus follow every
+    micro-batch, and neither a state store nor Spark's driver has to hold them.
     """
     tune_file_listing(progress.sparkSession)
-    writer = (live_input_totals(progress).writeStream.outputMode("complete").format("memory")
-              .queryName(query_name).option("checkpointLocation", checkpoint))
-    if trigger == "available_now":
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return start_with_partitions(writer, None, state_partitions, progress.sparkSession)
+    sizes = active(progress_view(progress)).select("query_id", "run_id", "num_input_rows")
+    return write_table_stream(sizes, table, checkpoint, trigger)
+
+
+def live_input_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Per query run: active batches and rows ingested, up to the last finished micro-batch."""
+    return (spark.read.schema(INPUT_ROWS_SCHEMA).parquet(table).groupBy("query_id", "run_id")
+            .agg(F.count(F.lit(1)).alias("batches"), F.sum("num_input_rows").alias("input_rows")))
 
 
 def start_relabel_export(samples: DataFrame, rules: list[Rule], table: str, checkpoint: str,

@@ -45,7 +45,7 @@ def test_top_k_matches_direct(spark, rows, k):
     df = spark.createDataFrame(rows, "g string, id long, t long")
     order = [F.col("t").desc(), F.col("id").asc()]
     got = defaultdict(list)
-    for r in top_k(df, ["g"], order, k, F.pmod(F.col("id"), F.lit(4))).collect():
+    for r in top_k(df, ["g"], order, k).collect():
         got[r.g].append((r["rank"], r.id))
     for g in {r[0] for r in rows}:
         best = sorted((x for x in rows if x[0] == g), key=lambda x: (-x[2], x[1]))[:k]

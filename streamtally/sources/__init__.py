@@ -3,10 +3,11 @@
 from streamtally.sources.json_files import (
     decode_lines, read_json, read_json_stream, read_lines_stream, read_window_counts,
 )
-from streamtally.sources.progress_log import read_progress, record_progress, write_progress_log
+from streamtally.sources.progress_log import read_event_log, read_progress, record_progress, write_progress_log
 from streamtally.sources.tables import read_table, read_table_stream
 
 __all__ = [
     "decode_lines", "read_json", "read_json_stream", "read_lines_stream", "read_window_counts",
-    "read_progress", "record_progress", "write_progress_log", "read_table", "read_table_stream",
+    "read_event_log", "read_progress", "record_progress", "write_progress_log", "read_table",
+    "read_table_stream",
 ]

@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.schemas import PROGRESS_SCHEMA
 from streamtally.sources.tables import ANY_AGE, is_folder
 
+# How a line of Spark's event log begins when it holds a progress report.
+PROGRESS_EVENT = '{"Event":"org.apache.spark.sql.streaming.StreamingQueryListener$QueryProgressEvent"'
 
 def write_progress_log(progress: DataFrame, path: str, mode: str = "append") -> None:
     """Write progress records (a DataFrame in the nested progress shape) as JSON Lines.
@@ -87,3 +90,27 @@ def read_progress(spark: SparkSession, path: str, streaming: bool = False,
         return reader.json(path)
     return (spark.read.schema(PROGRESS_SCHEMA).option("mode", "PERMISSIVE")
             .option("recursiveFileLookup", "true").json(path))
+
+
+def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+    """Every progress report in the event logs under ``path``, in the nested progress shape.
+
+    Spark logs each report of each query once, however fast the batches follow.
+    Applications must write their log as plain text (``spark.eventLog.enabled``
+    on, ``spark.eventLog.compress`` off). The log leaves out a report's totals, so
+    they are added up from its sources.
+    """
+    events = (spark.read.option("recursiveFileLookup", "true").text(path)
+              .where(F.col("value").startswith(PROGRESS_EVENT)))
+    totals = {"numInputRows": "long", "inputRowsPerSecond": "double", "processedRowsPerSecond": "double"}
+    parts = ", ".join(f"{name}: {kind}" for name, kind in totals.items())
+    reports = events.select(
+        F.from_json("value", T.StructType([T.StructField("progress", PROGRESS_SCHEMA)]))["progress"].alias("report"),
+        F.from_json("value", f"progress struct<sources: array<struct<{parts}>>>")["progress"]["sources"].alias("parts"))
+
+    def total(name: str) -> Column:
+        zero = F.lit(0).cast(totals[name])
+        return F.aggregate("parts", zero, lambda so_far, part: so_far + F.coalesce(part[name], zero))
+
+    return reports.select(*[(total(name) if name in totals else F.col("report")[name]).alias(name)
+                            for name in PROGRESS_SCHEMA.names])

@@ -2,10 +2,12 @@
 
 import json
 import os
+import subprocess
+import sys
 
 from streamtally.operators.progress import flatten_progress, input_rows, metric_samples
 from streamtally.operators.relabel import load_rules, relabel_metrics
-from streamtally.sources.progress_log import read_progress, record_progress
+from streamtally.sources.progress_log import read_event_log, read_progress, record_progress
 from streamtally.streaming.jobs import file_time, start_window_counts
 from tests.conftest import data_dir
 
@@ -41,3 +43,29 @@ def test_progress_of_a_real_stream(spark, tmp_path):
     assert len(series) == 20 and {s.app_id for s in series} == {"app1"}
     counters = {s.metric: s.value for s in series}
     assert counters["spark_driver_tally_num_input_rows_count"] == rows
+
+
+LOGGED_STREAM = """
+import sys
+from pyspark.sql import SparkSession
+folder = sys.argv[1]
+settings = {"spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.compress": "false",
+            "spark.eventLog.dir": f"file://{folder}/events", "spark.sql.streaming.numRecentProgressUpdates": "2"}
+spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
+spark.range(50).repartition(5).write.parquet(f"{folder}/in")
+stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{folder}/in")
+query = (stream.writeStream.format("noop").option("checkpointLocation", f"{folder}/checkpoint")
+         .trigger(availableNow=True).start())
+query.awaitTermination()
+assert len(query.recentProgress) < 5
+spark.stop()
+"""
+
+
+def test_event_log_has_every_report_once(spark, tmp_path):
+    (tmp_path / "events").mkdir()
+    subprocess.run([sys.executable, "-c", LOGGED_STREAM, str(tmp_path)], check=True, timeout=300)
+    reports = flatten_progress(read_event_log(spark, str(tmp_path / "events"))).where("num_input_rows > 0").collect()
+    assert sorted(r.batch_id for r in reports) == [0, 1, 2, 3, 4]
+    assert sum(r.num_input_rows for r in reports) == 50
+    assert all(r.processed_rows_per_second > 0 and r.trigger_execution_ms > 0 for r in reports)

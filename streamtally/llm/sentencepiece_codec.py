@@ -22,7 +22,7 @@ from streamtally.llm.unit_ids import UnitIds
 
 MARK = "▁"
 # Kinds of pieces and of models, as numbered in the file format.
-UNKNOWN, CONTROL, USER_DEFINED, UNUSED = 2, 3, 4, 5
+UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
 
@@ -88,6 +88,9 @@ class SentencePieceCodec:
         self.units = UnitIds(lambda units: [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)],
                              limit=100_000)
         self.parts = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+        # A byte piece is written as <0x41>.
+        self.written = {i: bytes([int(text[1:-1], 16)]) if kind == BYTE else text.replace(MARK, " ").encode()
+                        for i, (text, _, kind) in enumerate(pieces)}
 
     def normalise(self, text: str) -> str:
         """The text as the model sees it: character rules applied and blanks marked."""
@@ -103,7 +106,15 @@ class SentencePieceCodec:
         return self.units.of([self.parts.findall(self.normalise(t)) for t in texts])
 
     def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        """The text of each list of ids, as the tokenizers library decodes it."""
+        return [self.decode_one(one) for one in ids]
+
+    def decode_one(self, ids: list[int]) -> str:
+        try:
+            text = b"".join(map(self.written.__getitem__, ids)).decode()
+        except (KeyError, UnicodeDecodeError):  # ids of no piece, or bytes that are no character
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return text.removeprefix(" ") if self.prefix else text
 
 
 def codec_for(model: bytes, threads: int = 1) -> SentencePieceCodec:

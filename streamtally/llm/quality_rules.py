@@ -4,8 +4,13 @@ Each rule measures one kind of junk and rejects documents above a cutoff. The
 cutoffs come from labelled documents, one set per stratum (language): the
 strictest cutoff is taken for which an exact binomial test shows that at most
 ``max_loss`` of the good documents are lost. The allowed loss is divided by the
-number of rules, and the allowed error by the number of tests made, so that the
-promise holds for all rules and strata at once.
+number of rules, and the allowed error by the number of rules and strata, so that
+the promise holds for all of them at once. A rule's cutoffs are tested from the
+loosest on until one fails, which needs no further division.
+
+Small strata can't prove so low a loss, even where no good document is lost. They
+take the strictest cutoff that loses none of their good labels, if these are
+enough to prove a loss of at most ``small_loss``.
 """
 
 from __future__ import annotations
@@ -126,11 +131,12 @@ def _scores(rules: tuple[Rule, ...]) -> Column:
 
 
 def controlled_levels(measures: DataFrame, labels: DataFrame, stratum: str, rules: tuple[Rule, ...] = RULES,
-                      max_loss: float = 0.01, max_error: float = 0.05) -> DataFrame:
+                      max_loss: float = 0.01, max_error: float = 0.05, small_loss: float = 0.06) -> DataFrame:
     """Per stratum and rule, the level from which documents are rejected.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good). Documents that fail the
-    base limits take no part. A stratum with too few labels gets no row.
+    base limits take no part. A stratum with too few labels gets no row: with three
+    rules and four strata, one with fewer than 272 good ones.
     """
     good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
     counts = (measures.where(~base_failed() & F.col(stratum).isNotNull()).join(good, "doc_id")
@@ -141,10 +147,12 @@ def controlled_levels(measures: DataFrame, labels: DataFrame, stratum: str, rule
                     for n in range(1, 1 + max(len(r.cutoffs) for r in rules))]))
     levels = F.array(*[F.struct(F.lit(n).alias("level"), F.col(f"lost{n}").alias("lost"))
                        for n in range(1, 1 + max(len(r.cutoffs) for r in rules))])
-    tests = F.size("levels") * F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
-    tested = (counts.select("stratum", "rule", "good", levels.alias("levels")).withColumn("tests", tests)
-              .select("stratum", "rule", "good", "tests", F.explode("levels").alias("l"))
-              .where(binomial_tail(F.col("l.lost"), F.col("good"), max_loss / len(rules)) <= max_error / F.col("tests")))
+    error = max_error / F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
+    tested = (counts.select("stratum", "rule", "good", levels.alias("levels")).withColumn("error", error)
+              .select("stratum", "rule", "good", "error", F.explode("levels").alias("l"))
+              .where((binomial_tail(F.col("l.lost"), F.col("good"), max_loss / len(rules)) <= F.col("error"))
+                     | ((F.col("l.lost") == 0) & (F.pow(F.lit(1 - small_loss / len(rules)), "good") <= F.col("error")))))
+    # Stricter cutoffs lose more, so all looser ones than the strictest that passes have passed too.
     return tested.groupBy("stratum", "rule").agg(F.min("l.level").alias("level"))
 
 

@@ -79,7 +79,8 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...
     """Scan what is new in ``versions`` (``path``, ``text``) and append it to the ledger table.
 
     The ledger is a Parquet folder of (``blob``, ``rules``, ``spans``). A null
-    text counts as an empty one. Repeated paths and texts are scanned once.
+    text counts as an empty one. Repeated paths and texts are scanned once. Texts
+    with a null path are scanned like all others.
     """
     spark = versions.sparkSession
     keys = F.array(*[F.lit(r.key) for r in rules])
@@ -94,7 +95,11 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...
     else:
         sources = sources.withColumn("rules", keys)
     texts = versions.select(F.col("path").alias("_path"), F.coalesce("text", F.lit("")).alias("_text"))
-    todo = sources.join(texts, "_path").where(blob_id(F.col("_text")) == F.col("blob"))
+    named = sources.join(texts, "_path").where(blob_id(F.col("_text")) == F.col("blob"))
+    # A null path leads to no text, so blobs without any other path are found by their content.
+    nameless = texts.where(F.col("_path").isNull()).select(blob_id(F.col("_text")).alias("blob"), "_text").dropDuplicates(["blob"])
+    todo = (named.select("blob", "rules", "_text")
+            .union(sources.where(F.col("_path").isNull()).join(nameless, "blob").select("blob", "rules", "_text")))
     spans = F.concat(*[F.when(F.array_contains("rules", r.key), rule_spans(F.col("_text"), r, i))
                        .otherwise(F.array()) for i, r in enumerate(rules)])
     todo.select("blob", "rules", F.array_sort(spans).alias("spans")).write.mode("append").parquet(ledger)

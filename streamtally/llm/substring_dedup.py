@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm.bytehash import ByteHashes, mixed
@@ -168,8 +168,13 @@ def _suffixes(batches: Iterator) -> Iterator:
                                "low": pa.array(low, pa.int32())})
 
 
+def text_key() -> Column:
+    """What names a row's text: its ``doc_id`` or, where that is null, a hash of the text."""
+    return F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Per document with repeats: ``_id`` and ``_ranges``, byte ranges (end exclusive) that may overlap."""
+    """Per document with repeats: ``_id`` (its ``text_key``) and ``_ranges``, byte ranges (end exclusive) that may overlap."""
     def grams(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
@@ -188,8 +193,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"_id": batch.column(0).take(pa.array(text[known])), "at": pa.array(at[known], pa.int32()),
                                    "gram": pa.array(gram[known].view(np.int64)), "around": pa.array(around[known].view(np.int64))})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    parse = stored(docs.select("doc_id", "text").mapInArrow(places, f"_id {kind}, at int, gram long, around long"), "parse")
+    parse = stored(docs.select(text_key().alias("_id"), "text")
+                   .mapInArrow(places, "_id string, at int, gram long, around long"), "parse")
 
     phrases = parse.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_id", "at")).alias("first"))
     dictionary = stored(phrases, "dictionary")
@@ -198,7 +203,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     def surroundings(rows: DataFrame) -> DataFrame:
         by_text = rows.groupBy("_id").agg(F.collect_list(F.struct("gram", "around", "n", "at")).alias("phrases"))
-        texts = docs.select(F.col("doc_id").alias("_id"), "text")
+        texts = docs.select(text_key().alias("_id"), "text")
         return (texts.where(maybe_in(texts, "_id", by_text)).join(by_text, "_id").select("text", "phrases")
                 .mapInArrow(_surroundings, SURROUNDINGS))
 
@@ -225,7 +230,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     of the UTF-8 text; a cut may fall inside a character. Null texts are empty,
     repeated rows repeat each other and lose all such strings, further columns
     are ignored, and an empty table gives an empty table. ``doc_id`` must name
-    one text.
+    one text, unless it is null: such rows are documents of their own.
     """
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -248,12 +253,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
     ranges = stored(repeated_ranges(docs), "ranges")
-    texts = docs.select(F.col("doc_id").alias("_id"), "text")
+    texts = docs.select(text_key().alias("_id"), "doc_id", "text")
     hit = F.coalesce(maybe_in(texts, "_id", ranges), F.lit(False))
     none = F.lit(None).cast(ranges.schema["_ranges"].dataType)
     joined = texts.where(hit).join(ranges, "_id", "left").union(texts.where(~hit).withColumn("_ranges", none))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return joined.mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return joined.select("doc_id", "text", "_ranges").mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,21 +14,36 @@ from pyspark.sql import types as T
 from streamtally.llm.common import documents, stored
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A number that sorts like the column: text counts by its first seven bytes."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 7)), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def text_cuts(df: DataFrame, name: str, shares: list[float]) -> list[str | None]:
+    """Per share, the smallest text up to which at least that share of the rows lies; nulls don't count.
+
+    The distinct texts are put in order over many tasks, and their row counts summed up
+    within each task and from task to task.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    placed = stored(values.repartitionByRange(parts, "value").withColumn("part", F.spark_partition_id()), "values")
+    # One row per task.
+    sizes = placed.groupBy("part").agg(F.sum("n").alias("size"))
+    before = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("part", F.coalesce(before, F.lit(0)).alias("before"),
+                          F.sum("size").over(Window.partitionBy(F.lit(0))).alias("all"))
+    up_to = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    ranked = placed.join(F.broadcast(starts), "part").select("value", (up_to / F.col("all")).alias("share"))
+    return list(ranked.agg(*[F.min(F.when(F.col("share") >= s, F.col("value"))) for s in shares]).first())
 
 
 def quantile_steps(df: DataFrame, dimensions: tuple[str, ...], bits: int) -> list[Column]:
     """Per dimension, which of ``2**bits`` steps a row falls in; null is step 0."""
     parts = [i / 2**bits for i in range(1, 2**bits)]
-    numbers = [_number(df, d) for d in dimensions]
-    cuts = df.agg(*[F.percentile_approx(n, parts, 10000) for n in numbers]).first()
-    return [F.coalesce(sum((F.when(n >= c, 1).otherwise(0) for c in sorted(set(cut or []))), F.lit(0)), F.lit(0))
-            for n, cut in zip(numbers, cuts)]
+    texts = [d for d in dimensions if isinstance(df.schema[d].dataType, T.StringType)]
+    values = {d: F.col(d) if d in texts else F.col(d).cast("double") for d in dimensions}
+    cuts = {d: text_cuts(df, d, parts) for d in texts}
+    numbers = [d for d in dimensions if d not in texts]
+    if numbers:
+        cuts |= zip(numbers, df.agg(*[F.percentile_approx(values[d], parts, 10000) for d in numbers]).first())
+    return [F.coalesce(sum((F.when(values[d] >= c, 1).otherwise(0) for c in sorted(set(cuts[d] or []) - {None})), F.lit(0)), F.lit(0))
+            for d in dimensions]
 
 
 def hilbert_index(steps: Column, dimensions: int, bits: int) -> Column:

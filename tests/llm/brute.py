@@ -53,3 +53,8 @@ def repeat_words(text):
     triples = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
     counts = collections.Counter(triples)
     return len({j for i, t in enumerate(triples) if counts[t] > 1 for j in (i, i + 1, i + 2)})
+
+
+def ascii_words(text):
+    """Runs of letters, digits and non-ASCII characters, A-Z in lower case."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))

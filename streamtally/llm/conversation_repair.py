@@ -184,12 +184,13 @@ def turns_in_order(turns: DataFrame) -> DataFrame:
                       .where("_n > 1").drop("_n"), "repeated-turns")
     order = [F.col("conv_id").asc_nulls_first(), F.col("turn").asc_nulls_first(), F.col("role").asc_nulls_first(),
              F.col("text").asc_nulls_first()]
-    last = F.right(F.rtrim(F.translate(text, WHITE_SPACE, " " * len(WHITE_SPACE))), F.lit(1))
+    last = F.right(F.rtrim(text, F.lit(WHITE_SPACE)), F.lit(1))
     fault = (F.when(text.isNull() | (last == ""), "blank").when(F.col("_when") > F.col("_first"), "duplicate")
              .when(~last.isin(".", "!", "?"), "truncated"))
-    marked = rows.join(repeated, ["_same0", "_same1"], "left").select("conv_id", "turn", "role", "text", fault.alias("fault"))
-    placed = marked.repartitionByRange(*order).sortWithinPartitions(*order)
-    return stored(placed.select(F.monotonically_increasing_id().alias("place"), "*"), "turns-in-order")
+    # The sort reads its input twice, so the faults are found after it.
+    placed = rows.join(repeated, ["_same0", "_same1"], "left").repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(placed.select(F.monotonically_increasing_id().alias("place"), "conv_id", "turn", "role", "text",
+                                fault.alias("fault")), "turns-in-order")
 
 
 def _rows(batches: Iterator) -> Iterator[tuple[tuple, str | None, bool]]:

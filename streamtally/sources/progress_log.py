@@ -15,6 +15,8 @@ from streamtally.sources.tables import ANY_AGE, is_folder
 
 # How a line of Spark's event log begins when it holds a progress report.
 PROGRESS_EVENT = '{"Event":"org.apache.spark.sql.streaming.StreamingQueryListener$QueryProgressEvent"'
+KEPT_REPORTS = "spark.sql.streaming.numRecentProgressUpdates"
+
 
 def write_progress_log(progress: DataFrame, path: str, mode: str = "append") -> None:
     """Write progress records (a DataFrame in the nested progress shape) as JSON Lines.
@@ -46,14 +48,17 @@ def record_progress(query: StreamingQuery, path: str, poll_seconds: float = 10.0
     query stops (or once, with ``until_stopped=False``); returns the number of
     reports written. Reports already in the log are not written again, so it can
     be called repeatedly. ``recentProgress`` keeps the latest reports only
-    (``spark.sql.streaming.numRecentProgressUpdates``); if reports were dropped
-    between two polls, the new ones are written and an error is raised.
+    (``spark.sql.streaming.numRecentProgressUpdates``). If reports may have been
+    dropped before the first poll or between two, the new ones are written and an
+    error is raised; ``progress_capture`` misses none.
     """
     spark = SparkSession.active()
     # Keys of the reports seen at the last poll: recentProgress never holds more,
     # so this stays bounded however long the query runs.
     seen = logged_reports(spark, path, query)
     written = 0
+    # A full list holds one report fewer than the setting says.
+    full = int(spark.conf.get(KEPT_REPORTS)) - 1
     while True:
         active = query.isActive
         fresh = []
@@ -65,15 +70,14 @@ def record_progress(query: StreamingQuery, path: str, poll_seconds: float = 10.0
                 text = getattr(report, "json", None)
                 fresh.append(text.replace("\n", " ") if isinstance(text, str)
                              else json.dumps(report, separators=(",", ":"), default=str))
-        missed = bool(seen) and bool(current) and not seen & current
+        missed = bool(current) and not seen & current and (bool(seen) or len(current) >= full)
         seen = current or seen
         if fresh:
             (spark.createDataFrame([(line,) for line in fresh], "value string")
              .coalesce(1).write.mode("append").text(path))
             written += len(fresh)
         if missed:
-            raise RuntimeError("progress reports were dropped between two polls; poll more often or raise "
-                               "spark.sql.streaming.numRecentProgressUpdates")
+            raise RuntimeError(f"progress reports were dropped before a poll; poll more often or raise {KEPT_REPORTS}")
         if not until_stopped or not active:
             return written
         time.sleep(poll_seconds)

@@ -11,10 +11,15 @@ from streamtally.session import work_folder
 ANY_AGE = "36500d"
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is an existing folder, on any file system that Spark reads."""
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path`` and the path in its form, on any storage that Spark reads."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    files, at = file_system(spark, path)
     return files.exists(at) and files.getFileStatus(at).isDirectory()
 
 

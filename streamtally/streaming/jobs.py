@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators.progress import active, flatten_progress, progress_view
@@ -58,10 +59,11 @@ def window_counts_stream(spark: SparkSession, source: str, keys: Sequence[str] =
                          size: str = "1 minute", slide: str | None = None, delay: str = "1 minute",
                          clock: Column | None = None, raw_lines: bool = False,
                          max_files_per_trigger: int | None = None,
-                         max_file_age: str | None = None, flat: bool = True) -> DataFrame:
+                         max_file_age: str | None = None, flat: bool = True,
+                         schema: T.StructType = POSTAL_SCHEMA) -> DataFrame:
     """The counting plan over a landing folder, not yet started.
 
-    Records are decoded under the declared schema (``raw_lines`` decodes each
+    Records are decoded under the declared ``schema`` (``raw_lines`` decodes each
     text line itself, so a malformed line still counts under null keys). Each
     row is stamped with ``clock``: processing time by default, or for
     example :func:`file_time`. ``flat=False`` keeps ``window`` as a struct,
@@ -72,9 +74,9 @@ def window_counts_stream(spark: SparkSession, source: str, keys: Sequence[str] =
         # Stamp before decoding: file metadata is only visible on the scan itself.
         lines = stamp_arrival(read_lines_stream(spark, source, max_files_per_trigger, max_file_age),
                               "arrival", clock)
-        stamped = decode_lines(lines, "line", POSTAL_SCHEMA, keep=("arrival",), flags=False)
+        stamped = decode_lines(lines, "line", schema, keep=("arrival",), flags=False)
     else:
-        records = read_json_stream(spark, source, POSTAL_SCHEMA, max_files_per_trigger, max_file_age)
+        records = read_json_stream(spark, source, schema, max_files_per_trigger, max_file_age)
         stamped = stamp_arrival(records, "arrival", clock)
     return windowed_counts(stamped, list(keys), "arrival", size, slide, delay, flat)
 
@@ -86,7 +88,8 @@ def start_window_counts(spark: SparkSession, source: str, output: str, checkpoin
                         trigger: str | None = None,
                         max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
                         max_file_age: str | None = None,
-                        state_partitions: int | None = None, flat: bool = True) -> StreamingQuery:
+                        state_partitions: int | None = None, flat: bool = True,
+                        schema: T.StructType = POSTAL_SCHEMA) -> StreamingQuery:
     """Count rows per key per window of arrival time; append each closed window once as JSON.
 
     ``max_files_per_trigger`` bounds each micro-batch (None: everything that
@@ -95,7 +98,7 @@ def start_window_counts(spark: SparkSession, source: str, output: str, checkpoin
     ``flat=False`` writes each window as a nested object.
     """
     counts = window_counts_stream(spark, source, keys, size, slide, delay, clock, raw_lines,
-                                  max_files_per_trigger, max_file_age, flat)
+                                  max_files_per_trigger, max_file_age, flat, schema)
     return write_json_stream(counts, output, checkpoint, trigger, state_partitions=state_partitions)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.time import epoch_millis, floor_time, parse_instant, seconds_between
 from streamtally.functions.values import finite_or_null, truncated_rate
-from streamtally.operators.scan import previous_in_order, running_sums, top_k
+from streamtally.operators.scan import exact_percentiles, null_safe_join, previous_in_order, running_sums, top_k
 
 RUN = ("query_id", "run_id")
 
@@ -240,24 +240,26 @@ def event_time_summary(df: DataFrame, by: Sequence[str] = RUN, approx: bool = Fa
 
     One row per group and mark, even when no value of the mark parses (then
     every statistic is null). Exact percentiles interpolate linearly between
-    closest ranks; ``approx`` uses a quantile sketch of relative rank error
-    1/``accuracy``, cheap for long histories.
+    closest ranks and spread a long run over all tasks; ``approx`` uses a quantile
+    sketch of relative rank error 1/``accuracy``, cheap for long histories.
     """
     v = active(progress_view(df))
     marks = v.select(*by, F.explode(F.array(*[
         F.struct(F.lit(m).alias("mark"),
                  epoch_millis(parse_instant(F.col(f"event_time_{m}"))).alias("ms"))
         for m in MARKS])).alias("_m")).select(*by, "_m.mark", "_m.ms")
-    ms = F.col("ms")
-    pcts = APPROX_PERCENTILES if approx else EXACT_PERCENTILES
-    qs = list(pcts.values())
-    dist = F.percentile_approx(ms, qs, accuracy) if approx else F.percentile(ms, qs)
-    out = marks.groupBy(*by, "mark").agg(
-        F.count(ms).alias("n"), F.max(ms).cast("double").alias("max_ms"),
-        F.min(ms).cast("double").alias("min_ms"), F.avg(ms).alias("mean_ms"),
-        F.stddev_pop(ms).alias("stddev_ms"), dist.alias("_p"))
-    return out.select(*by, "mark", "n", "max_ms", "min_ms", "mean_ms", "stddev_ms",
-                      *[F.col("_p")[i].cast("double").alias(n) for i, n in enumerate(pcts)])
+    ms, group = F.col("ms"), [*by, "mark"]
+    stats = [F.count(ms).alias("n"), F.max(ms).cast("double").alias("max_ms"), F.min(ms).cast("double").alias("min_ms"),
+             F.avg(ms).alias("mean_ms"), F.stddev_pop(ms).alias("stddev_ms")]
+    if approx:
+        sketch = F.percentile_approx(ms, list(APPROX_PERCENTILES.values()), accuracy).alias("_p")
+        out, names = marks.groupBy(*group).agg(*stats, sketch), APPROX_PERCENTILES
+        pcts = [F.col("_p")[i].cast("double").alias(n) for i, n in enumerate(names)]
+    else:
+        hour = F.floor(F.col("ms") / 3_600_000)
+        exact = exact_percentiles(marks, group, "ms", EXACT_PERCENTILES, hour)
+        out, pcts = null_safe_join(marks.groupBy(*group).agg(*stats), exact, group), list(EXACT_PERCENTILES)
+    return out.select(*group, "n", "max_ms", "min_ms", "mean_ms", "stddev_ms", *pcts)
 
 
 def _state_aggs(total: Column, updated: Column, memory: Column, present: Column) -> list[Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 BUCKET = "_scan_bucket"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
@@ -46,10 +46,34 @@ def running_sums(df: DataFrame, partition: Sequence[str], order: Sequence[str],
     inside = Window.partitionBy(*partition, BUCKET).orderBy(*order)
     local = b.select(*b.columns,
                      *[F.sum(F.coalesce(values[n], F.lit(0))).over(inside).alias(f"_l_{n}") for n in names])
-    joined = _null_safe_join(local, prefix, partition + [BUCKET])
+    joined = null_safe_join(local, prefix, partition + [BUCKET])
     return joined.select(*df.columns, *[(F.col(f"_p_{n}") + F.col(f"_l_{n}")).alias(n) for n in names])
 
 
+def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, quantiles: dict[str, float],
+                      bucket: Column) -> DataFrame:
+    """Per group, the named quantiles of a column, interpolated between the closest ranks.
+
+    Equal values are counted first, and ranks are running sums over the counts. So
+    no task holds all values of a group. ``bucket`` must never decrease along the
+    values. Nulls are left out; a group without values gets no row.
+    """
+    by = list(by)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_sums(counts, by, [value], {"_upto": F.col("_n")}, bucket)
+    totals = counts.groupBy(*by).agg(F.sum("_n").alias("_all"))
+    placed = null_safe_join(ranked, totals, by)
+    place = {name: F.lit(q) * (F.col("_all") - 1) for name, q in quantiles.items()}
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_n")), F.col(value)))
+
+    found = placed.groupBy(*by).agg(F.max("_all").alias("_all"), *[
+        c for name, p in place.items() for c in (at(F.floor(p)).alias(f"_low_{name}"), at(F.ceil(p)).alias(f"_high_{name}"))])
+    return found.select(*by, *[(F.col(f"_low_{name}") + (F.col(f"_high_{name}") - F.col(f"_low_{name}")) * (p - F.floor(p)))
+                               .alias(name) for name, p in place.items()])
+
+
 def previous_in_order(df: DataFrame, partition: Sequence[str], order: str,
                       values: Sequence[str], bucket: Column) -> DataFrame:
     """Add ``prev_<v>`` columns: the values of the row before, in ``order``, per partition.
@@ -69,7 +93,7 @@ def previous_in_order(df: DataFrame, partition: Sequence[str], order: str,
     local = b.select(*b.columns,
                      F.lag(F.struct(F.col(order).alias("o"), *[F.col(v) for v in values]))
                      .over(inside).alias("_prev_local"))
-    joined = _null_safe_join(local, prev_bucket, partition + [BUCKET])
+    joined = null_safe_join(local, prev_bucket, partition + [BUCKET])
     prev = F.coalesce(F.col("_prev_local"), F.col("_prev_bucket"))
     return joined.select(*df.columns, prev["o"].alias(f"prev_{order}"),
                          *[prev[v].alias(f"prev_{v}") for v in values])

@@ -4,9 +4,12 @@ files) and ``sink_commits`` (the files each batch committed)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.operators import outputs as O
-from streamtally.sources.tables import read_table, written
+from streamtally.operators.history import utc_day
+from streamtally.session import work_folder
+from streamtally.sources.tables import overwrite_parts, read_table, written
 
 
 def _published(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -14,10 +17,16 @@ def _published(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def publish_committed_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """All committed rows as one table; paths of abandoned files go to a second one."""
+    """All committed rows as one table; paths of abandoned files go to a second one.
+
+    The table is published twice, which leaves every row once.
+    """
     rows, commits = _published(spark, folder)
     written(O.abandoned_files(rows, commits), "abandoned-files")
-    return written(O.published_rows(rows, commits), "published-counts")
+    published, table = O.published_rows(rows, commits), work_folder(spark, "published-counts")
+    for _ in range(2):
+        overwrite_parts(published.withColumn("day", utc_day(F.col("window_start"))), table, ["day"])
+    return spark.read.parquet(table).select(published.columns)
 
 
 def window_emit_latency(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,11 @@ record per micro-batch report) and ``stream_queries`` (one row per query)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.operators import progress as P
 from streamtally.operators import reports
+from streamtally.operators.history import hourly_phases, phase_percentiles, utc_day
 from streamtally.operators.relabel import load_rules, relabel_metrics
 from streamtally.sources.tables import read_table, written
 
@@ -200,3 +202,9 @@ def stream_outages(spark: SparkSession, folder: str) -> DataFrame:
 def batch_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed cost of a batch and cost per thousand input rows of each query."""
     return reports.batch_costs(_progress(spark, folder))
+
+
+def phase_duration_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles of every trigger phase per query and day, from a table of hourly summaries."""
+    hours = written(hourly_phases(_progress(spark, folder)), "phase-hours")
+    return phase_percentiles(hours, utc_day(F.col("hour")).alias("day"))

@@ -15,12 +15,14 @@ from streamtally.operators.files import (
     file_row_counts as _file_row_counts, late_files, late_rows_by_hour, line_decode_stats,
     redelivered_files,
 )
+from streamtally.operators.history import daily_counts, launch_counts, utc_day
 from streamtally.operators.keys import key_variants
 from streamtally.operators.places import latest_versions, name_counts, surge_hours, unique_records
 from streamtally.operators.windows import count_by, replay_window_counts
 from streamtally.schemas import POSTAL_FIELDS, POSTAL_SCHEMA
+from streamtally.session import work_folder
 from streamtally.sources.json_files import decode_lines
-from streamtally.sources.tables import read_table, written
+from streamtally.sources.tables import overwrite_parts, read_table, written
 
 ARRIVAL = "listed_at"
 
@@ -129,3 +131,17 @@ def zip_surge_hours(spark: SparkSession, folder: str) -> DataFrame:
 def zip_counts_by_city_normalised(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per city, whatever the case, accents and outer blanks of its name."""
     return name_counts(_records(spark, folder), "City", "city")
+
+
+def zip_daily_table_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily postal-code counts by producer time in one lasting table, launched for each day's new files.
+
+    The first launch is repeated at the end, which changes nothing.
+    """
+    records, table = _records(spark, folder), work_folder(spark, "zip-daily-counts")
+    days = [r[0] for r in records.select(F.unix_date(utc_day(F.col(ARRIVAL))).alias("day")).distinct().sort("day").collect()]
+    for day in [*days, *days[:1]]:
+        start, end = (F.timestamp_micros(F.lit(d * 86_400_000_000)) for d in (day, day + 1))
+        listed = records.where((F.col(ARRIVAL) >= start) & (F.col(ARRIVAL) < end))
+        overwrite_parts(launch_counts(listed, F.date_from_unix_date(F.lit(day))), table, ["day", "launch"])
+    return daily_counts(spark.read.parquet(table)).select("day", "Zipcode", "count", "last_launch")

@@ -126,3 +126,11 @@ SELECT * FROM e
 WHERE count > expected + 3 * sqrt(expected)
   AND hour_start >= (SELECT min(hour_start) FROM h) + INTERVAL 24 HOUR
 """
+
+ZIP_DAILY_TABLE_UPKEEP_SQL = """
+WITH r AS (SELECT epoch_us(file_time) // 86400000000 AS d, epoch_us(listed_at) // 86400000000 AS launch, Zipcode FROM zip_records),
+latest AS (SELECT d, max(launch) AS last_launch FROM r GROUP BY d)
+SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, Zipcode, count(*) AS count,
+       DATE '1970-01-01' + CAST(last_launch AS INTEGER) AS last_launch
+FROM r JOIN latest USING (d) GROUP BY d, Zipcode, last_launch
+"""

@@ -50,3 +50,19 @@ SELECT Zipcode, count(*) AS landed, count(*) FILTER (WHERE unread) AS unread,
        count(*) FILTER (WHERE NOT unread AND closed) AS published, count(*) FILTER (WHERE NOT unread AND NOT closed) AS open
 FROM w GROUP BY Zipcode
 """
+
+_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
+_MARK = "CASE WHEN isfinite({0}) THEN trunc({0}) ELSE 0 END"
+_DECAYED = "sum(coalesce({0}, 0) * exp(-(epoch_us(as_of) - epoch_us(t)) / 1e6 / {1})) / {1} AS {2}_{3}m"
+
+APPLICATION_METERS_LIVE_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT ON (runId, timestamp) app_id, CAST(timestamp AS TIMESTAMPTZ) AS t, numInputRows AS n,
+         {_MARK.format("inputRowsPerSecond")} AS i, {_MARK.format("processedRowsPerSecond")} AS p
+  FROM query_progress JOIN stream_queries ON id = query_id
+  WHERE numInputRows > 0 AND regexp_full_match(timestamp, '{_ISO}')
+), a AS (SELECT *, max(t) OVER (PARTITION BY app_id) AS as_of FROM p)
+SELECT app_id, as_of, CAST(sum(n) AS BIGINT) AS input_rows,
+       {", ".join(_DECAYED.format(column, 60 * m, name, m) for column, name in (("i", "input"), ("p", "processed")) for m in (1, 5, 15))}
+FROM a GROUP BY app_id, as_of
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.session import work_folder
@@ -35,6 +37,14 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def overwrite_parts(df: DataFrame, table: str, parts: Sequence[str]) -> None:
+    """Write ``df`` into a lasting table, replacing only the partitions that it has rows for.
+
+    Writing the same rows again therefore changes nothing.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table)
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a stream: every file that lands under the name is new input.

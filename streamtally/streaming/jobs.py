@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtally.operators.progress import active, flatten_progress, progress_view
+from streamtally.functions.time import floor_time, seconds_between
+from streamtally.functions.values import truncated_rate
+from streamtally.operators.history import utc_day
+from streamtally.operators.progress import DECAY_WINDOWS, active, flatten_progress, progress_view
 from streamtally.operators.relabel import Rule, relabel_metrics
 from streamtally.operators.windows import stamp_arrival, windowed_counts
 from streamtally.schemas import POSTAL_SCHEMA
@@ -133,6 +136,50 @@ def live_input_totals(spark: SparkSession, table: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("batches"), F.sum("num_input_rows").alias("input_rows")))
 
 
+METER_MARKS_SCHEMA = "app_id string, ts timestamp, input_rows long, input_rate double, processed_rate double, day date"
+
+
+def start_application_meters(progress: DataFrame, queries: DataFrame, table: str, checkpoint: str,
+                             copies_within: str = "30 days", trigger: str | None = None) -> StreamingQuery:
+    """Append one mark per active batch to a table, from which :func:`application_meters` reads the meters.
+
+    ``queries`` names each query's application; reports of other queries are left
+    out. A report written again counts once if it comes within ``copies_within``
+    of the newest one. The stream remembers reports for that long and passes over older ones.
+    """
+    tune_file_listing(progress.sparkSession)
+    rate = lambda name: truncated_rate(F.col(name)).cast("double")
+    known = active(progress_view(progress)).where(F.col("ts").isNotNull()).join(queries.select("query_id", "app_id"), "query_id")
+    once = known.withWatermark("ts", copies_within).dropDuplicatesWithinWatermark(["run_id", "ts_text"])
+    marks = once.select("app_id", "ts", F.col("num_input_rows").alias("input_rows"),
+                        rate("input_rows_per_second").alias("input_rate"),
+                        rate("processed_rows_per_second").alias("processed_rate"), utc_day(F.col("ts")).alias("day"))
+    return write_table_stream(marks, table, checkpoint, trigger, partition_by=("day",))
+
+
+def application_meters(spark: SparkSession, table: str) -> DataFrame:
+    """Each application's rows read and its decayed rates as of its latest batch.
+
+    Marks are added up per minute first, decayed to the minute's end, and these
+    sums are decayed on to the latest batch. So old marks never overflow, and
+    an application that holds most of them is summed in all tasks.
+    """
+    marks = spark.read.schema(METER_MARKS_SCHEMA).parquet(table)
+    rates = {f"{kind}_{name[5:]}": (f"{kind}_rate", tau) for kind in ("input", "processed") for name, tau in DECAY_WINDOWS.items()}
+
+    def decayed(value: str, later: str, earlier: str, tau: int) -> Column:
+        return F.sum(F.col(value) * F.exp(-seconds_between(F.col(later), F.col(earlier)) / F.lit(float(tau))))
+
+    minute_end = F.timestamp_micros(F.unix_micros(floor_time(F.col("ts"), 60)) + 60_000_000)
+    minutes = marks.withColumn("_end", minute_end).groupBy("app_id", "_end").agg(
+        F.max("ts").alias("as_of"), F.sum("input_rows").alias("input_rows"),
+        *[decayed(value, "_end", "ts", tau).alias(name) for name, (value, tau) in rates.items()])
+    latest = minutes.groupBy("app_id").agg(F.max("as_of").alias("as_of"))
+    return minutes.drop("as_of").join(latest, "app_id").groupBy("app_id", "as_of").agg(
+        F.sum("input_rows").alias("input_rows"),
+        *[(decayed(name, "as_of", "_end", tau) / F.lit(float(tau))).alias(name) for name, (_, tau) in rates.items()])
+
+
 def start_relabel_export(samples: DataFrame, rules: list[Rule], table: str, checkpoint: str,
                          trigger: str | None = None) -> StreamingQuery:
     """Relabel metric samples as they land and append the labelled series to a table."""

@@ -25,6 +25,9 @@ MARK = "▁"
 UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
+# Encoded units that a worker remembers, about 100 MB.
+KEPT_UNITS = 400_000
+
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of one protobuf message: integers, or bytes for all else."""
@@ -86,11 +89,12 @@ class SentencePieceCodec:
         self.tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(),
                                                     *[decoders.Strip(" ", 1, 0)] * self.prefix])
         self.units = UnitIds(lambda units: [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)],
-                             limit=100_000)
+                             limit=KEPT_UNITS)
         self.parts = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
         # A byte piece is written as <0x41>.
-        self.written = {i: bytes([int(text[1:-1], 16)]) if kind == BYTE else text.replace(MARK, " ").encode()
-                        for i, (text, _, kind) in enumerate(pieces)}
+        written = [bytes([int(text[1:-1], 16)]) if kind == BYTE else text.replace(MARK, " ").encode() for text, _, kind in pieces]
+        self.written = np.frombuffer(b"".join(written), np.uint8)
+        self.edges = np.concatenate([[0], np.cumsum(list(map(len, written)))])
 
     def normalise(self, text: str) -> str:
         """The text as the model sees it: character rules applied and blanks marked."""
@@ -107,14 +111,27 @@ class SentencePieceCodec:
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The text of each list of ids, as the tokenizers library decodes it."""
-        return [self.decode_one(one) for one in ids]
-
-    def decode_one(self, ids: list[int]) -> str:
-        try:
-            text = b"".join(map(self.written.__getitem__, ids)).decode()
-        except (KeyError, UnicodeDecodeError):  # ids of no piece, or bytes that are no character
-            return self.tokenizer.decode(ids, skip_special_tokens=False)
-        return text.removeprefix(" ") if self.prefix else text
+        return self.decode_row(np.array([i for one in ids for i in one], np.int64), np.array(list(map(len, ids)), np.int64))
+
+    def decode_row(self, ids: np.ndarray, lengths: np.ndarray) -> list[str]:
+        """The same for lists that stand in a row, with the length of each."""
+        known = (ids >= 0) & (ids < len(self.edges) - 1)
+        starts = self.edges[np.where(known, ids, 0)]
+        sizes = np.where(known, self.edges[np.where(known, ids, 0) + 1] - starts, 0)
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        data = self.written[np.repeat(starts - after[:-1], sizes) + np.arange(after[-1])].tobytes()
+        first = np.concatenate([[0], np.cumsum(lengths)])
+        strange = np.concatenate([[0], np.cumsum(~known)])[first]
+        texts = []
+        for i, (start, end) in enumerate(zip(after[first], after[first[1:]])):
+            try:
+                if strange[i + 1] > strange[i]:
+                    raise ValueError("an id of no piece")
+                text = data[start:end].decode()
+                texts.append(text.removeprefix(" ") if self.prefix else text)
+            except ValueError:  # also bytes that are no character
+                texts.append(self.tokenizer.decode(ids[first[i]:first[i + 1]].tolist(), skip_special_tokens=False))
+        return texts
 
 
 def codec_for(model: bytes, threads: int = 1) -> SentencePieceCodec:
@@ -156,12 +173,14 @@ def decode_ids(tokens: DataFrame, model: bytes, threads: int = 1) -> DataFrame:
     """Per row of ``tokens`` (``doc_id``, ``ids``): ``doc_id``, ``ids`` and their ``text``; null ids give an empty one."""
     def decode(batches: Iterator) -> Iterator:
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         codec = codec_for(model, threads)
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
-                texts = codec.decode([i or [] for i in part.column(1).to_pylist()])
+                lengths = pc.fill_null(pc.list_value_length(part.column(1)), 0).to_numpy(zero_copy_only=False)
+                texts = codec.decode_row(part.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.int64), lengths)
                 yield pa.record_batch({"doc_id": part.column(0), "ids": part.column(1), "text": pa.array(texts, pa.string())})
 
     kind = tokens.schema["doc_id"].dataType.simpleString()

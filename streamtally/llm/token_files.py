@@ -223,7 +223,8 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
 
     kind = f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, n_tokens long, checkpoints binary, block binary"
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (tokens.select("doc_id", "ids").mapInArrow(encode, kind)
+    # The sort reads its input twice, so the blocks are coded before it.
+    (stored(tokens.select("doc_id", "ids").mapInArrow(encode, kind), "coded-blocks")
      .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(number, f"{kind}, part int, before long").write.parquet(f"{path}/blocks"))
 

@@ -32,6 +32,8 @@ TRIGGER = 64
 SPREAD = LENGTH - TRIGGER  # how far a repeat can reach beyond either end of a trigger
 TRIGGER_FLAGS = 26
 PIECE = 1 << 20
+# About how many phrases are compared at once.
+SLICE = 1000
 # Triggers with more phrases than this are resolved suffix by suffix in separate tasks.
 LARGE_GROUP = 5000
 LAST = np.uint64(2**64 - 1)
@@ -141,6 +143,14 @@ def _matches(batches: Iterator) -> Iterator:
                                 pa.array(low - before, pa.int32()), pa.array(high + LENGTH - before, pa.int32())],
                                names=["gram", "around", "low", "high"]).filter(pa.array(hit))
 
+    def matches(table: pa.Table, grams: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # Suffixes take a hundred times the phrases' memory, so few phrases are handled at once, but whole triggers.
+        start = 0
+        while start < len(grams):
+            end = int(np.searchsorted(grams, grams[min(start + SLICE, len(grams)) - 1], side="right"))
+            yield match(table.slice(start, end - start))
+            start = end
+
     held, size = [], 0
     for batch in batches:
         held, size = [*held, batch], size + batch.num_rows
@@ -148,11 +158,11 @@ def _matches(batches: Iterator) -> Iterator:
             table = pa.Table.from_batches(held)
             grams = table["gram"].to_numpy()
             whole = int(np.searchsorted(grams, grams[-1]))  # the last trigger may go on in the next batch
-            if whole:
-                yield match(table.slice(0, whole))
+            yield from matches(table.slice(0, whole), grams[:whole])
             held, size = table.slice(whole).to_batches(), len(grams) - whole
     if size:
-        yield match(pa.Table.from_batches(held))
+        table = pa.Table.from_batches(held)
+        yield from matches(table, table["gram"].to_numpy())
 
 
 def _suffixes(batches: Iterator) -> Iterator:

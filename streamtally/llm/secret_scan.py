@@ -46,8 +46,11 @@ RULES = (
 )
 
 
+SPANS = "array<struct<start:int,order:int,kind:string,end:int,rule:string>>"
+
+
 def rule_spans(text: Column, rule: SecretRule, order: int) -> Column:
-    """Array of (start, order, kind, end) of the rule's matches, in code points.
+    """Array of (start, order, kind, end, rule) of the rule's matches, in code points; ``rule`` is its key.
 
     The text is split at the matches; the lengths of what lies between and of
     the matches add up to the positions.
@@ -57,7 +60,7 @@ def rule_spans(text: Column, rule: SecretRule, order: int) -> Column:
     tested = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else found
     between = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(found))
     pieces = F.arrays_zip(between.alias("gap"), found.alias("match"), tested.alias("tested"))
-    none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
+    none = F.array().cast(SPANS)
     start = lambda s, p: s["at"] + F.length(p["gap"])
     placed = F.aggregate(
         pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")),
@@ -65,7 +68,7 @@ def rule_spans(text: Column, rule: SecretRule, order: int) -> Column:
             (start(s, p) + F.length(p["match"])).alias("at"),
             F.when(F.length(p["tested"]) >= rule.min_chars, F.concat(s["spans"], F.array(F.struct(
                 start(s, p).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"),
-                (start(s, p) + F.length(p["match"])).alias("end"))))).otherwise(s["spans"]).alias("spans")),
+                (start(s, p) + F.length(p["match"])).alias("end"), F.lit(rule.key).alias("rule"))))).otherwise(s["spans"]).alias("spans")),
         lambda s: s["spans"])
     hinted = text.contains(rule.hint) if rule.hint else F.lit(True)
     return F.when(hinted & text.rlike(rule.pattern), placed).otherwise(none)
@@ -94,12 +97,10 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...
                    .where(F.size("rules") > 0).drop("seen"))
     else:
         sources = sources.withColumn("rules", keys)
-    texts = versions.select(F.col("path").alias("_path"), F.coalesce("text", F.lit("")).alias("_text"))
-    named = sources.join(texts, "_path").where(blob_id(F.col("_text")) == F.col("blob"))
-    # A null path leads to no text, so blobs without any other path are found by their content.
-    nameless = texts.where(F.col("_path").isNull()).select(blob_id(F.col("_text")).alias("blob"), "_text").dropDuplicates(["blob"])
-    todo = (named.select("blob", "rules", "_text")
-            .union(sources.where(F.col("_path").isNull()).join(nameless, "blob").select("blob", "rules", "_text")))
+    texts = versions.select(F.col("path").alias("_own"), blob_id(F.col("text")).alias("_blob"), F.coalesce("text", F.lit("")).alias("_text"))
+    # One path leads to one text of each blob, also where a path has very many versions.
+    todo = (sources.join(texts, F.col("_path").eqNullSafe(F.col("_own")) & (F.col("blob") == F.col("_blob")))
+            .select("blob", "_path", "rules", "_text").dropDuplicates(["blob", "_path"]))
     spans = F.concat(*[F.when(F.array_contains("rules", r.key), rule_spans(F.col("_text"), r, i))
                        .otherwise(F.array()) for i, r in enumerate(rules)])
     todo.select("blob", "rules", F.array_sort(spans).alias("spans")).write.mode("append").parquet(ledger)
@@ -114,9 +115,13 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
 
 
 def findings(versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
-    """Every version (``path``, ``blob``) with the ``spans`` that the current rules found in it."""
+    """Every version (``path``, ``blob``) with the ``spans`` that the current rules found in it.
+
+    What earlier versions of a rule found stays in the ledger and isn't returned.
+    """
     kinds = F.array(*[F.lit(r.key) for r in rules])
-    found = (read_ledger(versions.sparkSession, ledger).where((F.size("spans") > 0) & F.arrays_overlap("rules", kinds))
+    current = F.filter("spans", lambda s: F.array_contains(kinds, s["rule"]))
+    found = (read_ledger(versions.sparkSession, ledger).select("blob", current.alias("spans")).where(F.size("spans") > 0)
              .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
     return versions.select("path", blob_id(F.col("text")).alias("blob")).join(found, "blob", "left")
 
@@ -127,7 +132,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     ledger = work_folder(spark, "secret-ledger")
     update_ledger(versions, ledger)
     base = ("assign", "access", "hex")
-    spans = F.coalesce("spans", F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>"))
+    spans = F.coalesce("spans", F.array().cast(SPANS))
     listed = lambda s: F.array_join(F.transform(s, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     count = lambda kind: F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long")
     return findings(versions, ledger).select(

@@ -25,13 +25,22 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]), dtype=np.uint64)
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n + 1`` powers of the base and of its inverse; a worker keeps one set, the longest it needed."""
+    kept = in_worker(("powers",), dict)
+    if len(kept.get("up", ())) <= n:
+        kept.clear()
+        size = 1 << max(20, n.bit_length())
+        kept["up"], kept["down"] = _powers(BASE, size), _powers(pow(BASE, -1, 2**64), size)
+    return kept["up"], kept["down"]
+
+
 class ByteHashes:
     """Running sums over ``data`` (uint8); ``seed`` chooses the hash function."""
 
     def __init__(self, data: np.ndarray, seed: int = 1):
         n = len(data)
-        size = 1 << max(20, n.bit_length())
-        up, down = in_worker(("powers", size), lambda: (_powers(BASE, size), _powers(pow(BASE, -1, 2**64), size)))
+        up, down = powers(n)
         values = np.random.default_rng(seed).integers(0, 2**64, 256, dtype=np.uint64)
         self.down = down
         self.sums = np.zeros(n + 1, np.uint64)

@@ -111,7 +111,8 @@ def hit_words(spans: Column) -> Column:
 def remove_passages(hits: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of rows with hits, the covered words cut out of the text.
 
-    The text between kept words stays as it was.
+    The text between kept words stays as it was. ``text_hash`` is the hash of the
+    whole text, which tells rows with the same id apart.
     """
     def cut(batches: Iterator) -> Iterator:
         import re
@@ -129,10 +130,11 @@ def remove_passages(hits: DataFrame) -> DataFrame:
                         kept.append(text[at:max(at, places[start][0])])
                         at = places[end - 1][1]
                 texts.append("".join([*kept, text[at:]]))
-            yield pa.record_batch({"doc_id": batch.column(0), "text": pa.array(texts, pa.string())})
+            yield pa.record_batch({"doc_id": batch.column(0), "text": pa.array(texts, pa.string()), "text_hash": batch.column(3)})
 
     kind = hits.schema["doc_id"].dataType.simpleString()
-    return hits.where(F.size("spans") > 0).select("doc_id", "text", "spans").mapInArrow(cut, f"doc_id {kind}, text string")
+    found = hits.where(F.size("spans") > 0).select("doc_id", "text", "spans", F.xxhash64("text").alias("text_hash"))
+    return found.mapInArrow(cut, f"doc_id {kind}, text string, text_hash long")
 
 
 def decontaminate(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.common import WHITE_SPACE, documents, lower_ascii
+from streamtally.llm.common import WHITE_SPACE, documents, lower_ascii, stored
 
 
 def text_lines(text: Column) -> Column:
@@ -19,19 +19,20 @@ def text_lines(text: Column) -> Column:
 
 
 def shared_line_positions(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
-    """Per document (``_id``) the ascending 0-based positions of the lines to drop.
+    """Per document (``_id``, ``_text`` as hash) the ascending 0-based positions of the lines to drop.
 
     The document with the largest id keeps its copies of a shared line.
     """
     key = lower_ascii(F.btrim(F.col("_line"), F.lit(WHITE_SPACE)))
-    lines = (docs.select(F.col("doc_id").alias("_id"), F.posexplode(text_lines(F.col("text"))).alias("_at", "_line"))
+    lines = (docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"), F.posexplode(text_lines(F.col("text"))).alias("_at", "_line"))
              .where(F.length("_line") >= min_chars)
-             .select("_id", "_at", key.alias("_key")).where(F.length("_key") >= min_chars)
-             .select("_id", "_at", F.xxhash64("_key").alias("_h1"), F.xxhash64(F.lit(1), "_key").alias("_h2")))
-    shared = (lines.groupBy("_h1", "_h2").agg(F.count_distinct("_id").alias("_docs"), F.max("_id").alias("_last"))
-              .where(F.col("_docs") >= min_docs).select("_h1", "_h2", "_last"))
+             .select("_id", "_text", "_at", key.alias("_key")).where(F.length("_key") >= min_chars)
+             .select("_id", "_text", "_at", F.xxhash64("_key").alias("_h1"), F.xxhash64(F.lit(1), "_key").alias("_h2")))
+    # As a table of its own it has a known size: small, it is broadcast, large, the join splits frequent lines.
+    shared = stored(lines.groupBy("_h1", "_h2").agg(F.count_distinct("_id").alias("_docs"), F.max("_id").alias("_last"))
+                    .where(F.col("_docs") >= min_docs).select("_h1", "_h2", "_last"), "shared-lines")
     return (lines.join(shared, ["_h1", "_h2"]).where(F.col("_id") < F.col("_last"))
-            .groupBy("_id").agg(F.array_sort(F.collect_set("_at")).alias("_drop")))
+            .groupBy("_id", "_text").agg(F.array_sort(F.collect_set("_at")).alias("_drop")))
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
@@ -41,11 +42,12 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     ``min_docs`` documents. The other lines keep their order and form. Other
     columns pass through. A null text is one empty line and becomes an empty
     text; a null id never loses a line; rows with the same id count as one
-    document; an empty table gives an empty table.
+    document, but each loses its own lines only; an empty table gives an empty table.
     """
     drop = shared_line_positions(docs, min_chars, min_docs)
     lines = text_lines(docs["text"])
-    joined = docs.join(drop, docs["doc_id"] == drop["_id"], "left").select(
+    own = (docs["doc_id"] == drop["_id"]) & (F.xxhash64(docs["text"]) == drop["_text"])
+    joined = docs.join(drop, own, "left").select(
         *[docs[c] for c in docs.columns], "_drop", lines.alias("_lines"))
     # What lies between two dropped positions is kept as one slice.
     cuts = F.concat(F.array(F.lit(-1)), F.col("_drop"))

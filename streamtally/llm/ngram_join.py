@@ -7,8 +7,12 @@ n-grams spread over hash ranges. Each pair left is then compared word by word.
 
 Documents with equal n-grams form one class, compared once. In a large group of
 near copies, all are first compared with the most typical one. Only pairs whose
-members are still in different groups are looked at after that, so no group
-costs the square of its size.
+members are still in different groups are looked at after that.
+
+Texts made from one template may differ from each other by more than the limit,
+yet share their rare n-grams. In such a crowd, an n-gram that a single member has
+plays no part in any match. Members that are alike apart from those match the
+same others, so one of them stands for all.
 """
 
 from __future__ import annotations
@@ -27,6 +31,10 @@ SKETCH_BITS = 22
 BLOCK_BITS = 16
 BINS = 16
 
+# Texts outside the main group of a rare n-gram from which on they are taken for a crowd.
+# It decides how they are compared, not what is found.
+CROWD = 30
+
 
 def ngram_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
     """Each text's distinct n-gram hashes, sorted; a shorter text is one n-gram."""
@@ -86,7 +94,7 @@ def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
         import pyarrow as pa
 
         for batch in text_batches(batches):
-            sizes, classes, ranks, bins, prefixes = [], [], [], [], []
+            sizes, classes, mixes, ranks, bins, prefixes = [], [], [], [], [], []
             for grams in ngram_sets(batch.column(1).to_pylist(), n):
                 size = len(grams)
                 counts = frequencies.value[(grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
@@ -94,18 +102,47 @@ def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 length = size - (percent * size + 99) // 100 + 1 if size else 0
                 sizes.append(size)
                 classes.append(int(mixed(np.array([np.bitwise_xor.reduce(mixed(grams)) + np.uint64(size)]))[0].view(np.int64)))
+                mixes.append(int(np.bitwise_xor.reduce(grams).view(np.int64)))
                 ranks.append(-float(np.log1p(counts).mean()) if size else 0.0)
                 bins.append(np.bincount((grams & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS).tolist())
                 prefixes.append(grams[np.lexsort((grams, counts))[:length]].view(np.int64))
             edges = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": batch.column(0), "size": pa.array(sizes, pa.int32()), "class": pa.array(classes, pa.int64()),
-                "rank": pa.array(ranks, pa.float64()), "bins": pa.array(bins, pa.list_(pa.int32())),
+                "mix": pa.array(mixes, pa.int64()), "rank": pa.array(ranks, pa.float64()), "bins": pa.array(bins, pa.list_(pa.int32())),
                 "prefix": pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(prefixes), pa.int64()))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        profile, f"doc_id {kind}, size int, class long, rank double, bins array<int>, prefix array<long>")
+        profile, f"doc_id {kind}, size int, class long, mix long, rank double, bins array<int>, prefix array<long>")
+
+
+def crowd_members(docs: DataFrame, crowd: DataFrame, n: int, percent: int) -> DataFrame:
+    """For each ``class`` of ``crowd``: how many n-grams it shares (``core``), and which class stands for it (``twin``).
+
+    Classes with the same shared n-grams and the same size have the same ``twin`` if
+    they match each other. Of two classes that don't match their like, neither matches the other.
+    """
+    def grams(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in text_batches(batches):
+            sets = ngram_sets(batch.column(1).to_pylist(), n)
+            yield pa.record_batch({"class": batch.column(0).take(pa.array(np.repeat(np.arange(len(sets)), list(map(len, sets))))),
+                                   "gram": pa.array(np.concatenate(sets).view(np.int64))})
+
+    texts = (docs.where(maybe_in(docs, "doc_id", crowd.select(F.col("doc").alias("doc_id"))))
+             .join(crowd.select("class", F.col("doc").alias("doc_id")), "doc_id").select("class", "text"))
+    own = (texts.mapInArrow(grams, "class long, gram long").groupBy("gram")
+           .agg(F.min("class").alias("class"), F.max("class").alias("last")).where("class = last")
+           .groupBy("class").agg(F.count("*").alias("own"), F.bit_xor("gram").alias("own_mix")))
+    cores = crowd.join(own, "class", "left").select(
+        "class", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("core"),
+        F.col("mix").bitwiseXOR(F.coalesce("own_mix", F.lit(0))).alias("core_mix"))
+    cores = stored(cores.withColumn("close", F.col("core") * (100 + percent) >= 2 * percent * F.col("size")), "cores")
+    twins = cores.where("close").groupBy("core_mix", "core", "size").agg(F.min("class").alias("twin"))
+    return (cores.join(twins, ["core_mix", "core", "size"], "left")
+            .select("class", "core", "close", F.when(F.col("close"), F.col("twin")).otherwise(F.col("class")).alias("twin")))
 
 
 def may_match(a: str, b: str, percent: int) -> Column:
@@ -178,11 +215,27 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     lead_roots = (typical.join(roots, F.col("lead") == F.col("node"), "left")
                   .select("gram", F.coalesce("root", "lead").alias("lead_root")))
     placed = stored(grouped.join(lead_roots, "gram"), "grouped")
-    x, y = placed.where("root <> lead_root").alias("x"), placed.alias("y")
+    crowded = stored(placed.where("root <> lead_root").groupBy("gram").count().where(F.col("count") > CROWD)
+                     .select("gram", F.lit(True).alias("crowded")), "crowded")
+    crowd = placed.join(crowded, "gram", "left_semi").select("class").distinct()
+    members = stored(crowd_members(docs, stored(classes.join(crowd, "class").select("class", "doc", "size", "mix"), "crowd"),
+                                   n, percent), "members")
+    twins = linked(checked(members.where("class <> twin").select(F.col("class").alias("a"), F.col("twin").alias("b"))),
+                   docs, n, percent)
+
+    # In a crowd, twins stand for their like, and a match needs a member that matches its like.
+    compared = stored(placed.join(crowded, "gram", "left").join(members, "class", "left")
+                      .where("crowded is null or class = twin")
+                      .select("gram", "class", "size", "at", "root", "lead_root",
+                              F.when(F.col("crowded"), F.col("core")).otherwise(F.col("size")).alias("core"),
+                              (F.col("crowded").isNull() | F.col("close")).alias("close")), "compared")
+    partners = F.when(F.col("close"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    x, y = compared.where("root <> lead_root").withColumn("partner", F.explode(partners)).alias("x"), compared.alias("y")
     total = F.col("x.size") + F.col("y.size")
     # Holds for the first n-gram that a matching pair shares: nothing ahead of it is in common.
-    most = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
-    second = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.root") != F.col("y.root"))
+    most = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"), "x.core", "y.core")
+    second = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.partner") == F.col("y.close"))
+                    & (F.col("x.root") != F.col("y.root"))
                     & ((F.col("y.root") == F.col("y.lead_root")) | (F.col("x.class") < F.col("y.class")))
                     & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
                     & (most * (100 + percent) >= total * percent))
@@ -190,11 +243,11 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     done = first.select("a", "b").union(first.select("b", "a"))
     rest = linked(checked(pairs.join(done, ["a", "b"], "left_anti")), docs, n, percent)
 
-    roots = connected_components(stored(links.union(rest), "links"))
-    members = (found.join(roots, (F.col("class") == F.col("node")) & (F.col("size") > 0), "left")
+    roots = connected_components(stored(links.union(twins).union(rest), "links"))
+    placed = (found.join(roots, (F.col("class") == F.col("node")) & (F.col("size") > 0), "left")
                .select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("root", "class").alias("root")))
-    firsts = members.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("first"))
-    return members.join(firsts, "root", "left").select(
+    firsts = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("first"))
+    return placed.join(firsts, "root", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"))
 
 

@@ -19,6 +19,18 @@ def canonical_code(key: Column) -> Column:
     return F.when(key.rlike(NUMERIC_KEY), digits).otherwise(key)
 
 
+def bare_code(key: Column) -> Column:
+    """A key without outer blanks, then without leading zeros, whatever else it holds."""
+    return F.ltrim(F.trim(key), F.lit("0"))
+
+
+def states_of_codes(records: DataFrame, key: str = "Zipcode", state: str = "State") -> DataFrame:
+    """The state (``state``) that most rows of each bare ``code`` carry; on a tie the least text."""
+    counts = (records.where(F.col(key).isNotNull() & F.col(state).isNotNull())
+              .groupBy(bare_code(F.col(key)).alias("code"), F.col(state).alias("state")).agg(F.count(F.lit(1)).alias("n")))
+    return counts.groupBy("code").agg(F.min_by("state", F.struct(-F.col("n"), "state")).alias("state"))
+
+
 def key_variants(records: DataFrame, key: str = "Zipcode") -> DataFrame:
     """Codes written in more than one way: variants, rows, and rows not in canonical form."""
     per_variant = (records.where(F.col(key).isNotNull())

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.time import seconds_between
+from streamtally.operators.history import utc_day
+from streamtally.operators.keys import bare_code, states_of_codes
 
 
 def committed_files(commits: DataFrame) -> DataFrame:
@@ -53,3 +55,18 @@ def ingest_balance(rows: DataFrame, commits: DataFrame, progress: DataFrame) ->
     read, found = (F.coalesce(c, F.lit(0).cast("long")) for c in ("read", "counted"))
     return batches.join(counted, "query_id", "left").select(
         "query_id", "batches", read.alias("rows_read"), found.alias("rows_counted"), (read - found).alias("outstanding"))
+
+
+def state_report(published: DataFrame, queries: DataFrame, records: DataFrame, key: str = "Zipcode") -> DataFrame:
+    """Published counts of postal codes per query, UTC day and state, with the number of codes.
+
+    Only queries that count by ``key`` take part. Rows without a code, or with one
+    that no record places in a state, are reported under a null state, so the
+    report adds up to all published counts.
+    """
+    counting = queries.where(F.col("key_column") == key).select("query_id")
+    codes = (published.join(counting, "query_id", "left_semi")
+             .groupBy("query_id", utc_day(F.col("window_start")).alias("day"), bare_code(F.col("key")).alias("code"))
+             .agg(F.sum("count").alias("n")))
+    return (codes.join(states_of_codes(records, key), "code", "left").groupBy("query_id", "day", "state")
+            .agg(F.count("code").alias("codes"), F.sum("n").alias("rows")))

@@ -50,6 +50,19 @@ def running_sums(df: DataFrame, partition: Sequence[str], order: Sequence[str],
     return joined.select(*df.columns, *[(F.col(f"_p_{n}") + F.col(f"_l_{n}")).alias(n) for n in names])
 
 
+def running_max(df: DataFrame, partition: Sequence[str], order: Sequence[str], name: str, value: Column,
+                bucket: Column) -> DataFrame:
+    """Add ``name``: the greatest ``value`` so far, in the frame of :func:`running_sums`. Nulls are passed over."""
+    partition = list(partition)
+    b = df.withColumn(BUCKET, bucket).withColumn("_value", value)
+    before = Window.partitionBy(*partition).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = (b.groupBy(*partition, BUCKET).agg(F.max("_value").alias("_most"))
+              .select(*partition, BUCKET, F.max("_most").over(before).alias("_before")))
+    inside = Window.partitionBy(*partition, BUCKET).orderBy(*order)
+    local = b.withColumn("_here", F.max("_value").over(inside))
+    return null_safe_join(local, prefix, partition + [BUCKET]).select(*df.columns, F.greatest("_here", "_before").alias(name))
+
+
 def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, quantiles: dict[str, float],
                       bucket: Column) -> DataFrame:
     """Per group, the named quantiles of a column, interpolated between the closest ranks.

@@ -37,3 +37,9 @@ def window_emit_latency(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_output_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Per query, rows read against rows counted in its published windows."""
     return O.ingest_balance(*_published(spark, folder), read_table(spark, folder, "query_progress"))
+
+
+def published_state_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per query, day and state: postal codes and rows in the published counts."""
+    return O.state_report(O.published_rows(*_published(spark, folder)), read_table(spark, folder, "stream_queries"),
+                          read_table(spark, folder, "zip_records"))

@@ -34,3 +34,16 @@ SELECT query_id, batches, rows_read, coalesce(counted, 0) AS rows_counted,
        rows_read - coalesce(counted, 0) AS outstanding
 FROM r LEFT JOIN c USING (query_id)
 """
+
+PUBLISHED_STATE_REPORT_SQL = f"""{_FILES}, n AS (
+  SELECT ltrim(trim(Zipcode), '0') AS code, State AS state, count(*) AS n FROM zip_records
+  WHERE Zipcode IS NOT NULL AND State IS NOT NULL GROUP BY ALL
+), s AS (
+  SELECT code, state FROM n QUALIFY row_number() OVER (PARTITION BY code ORDER BY n DESC, state) = 1
+)
+SELECT f.query_id, CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS day, s.state,
+       count(DISTINCT ltrim(trim(key), '0')) AS codes, CAST(sum(count) AS BIGINT) AS rows
+FROM sink_rows JOIN f USING (path) LEFT JOIN s ON s.code = ltrim(trim(key), '0')
+WHERE f.query_id IN (SELECT query_id FROM stream_queries WHERE key_column = 'Zipcode')
+GROUP BY ALL
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from streamtally.operators import progress as P
 from streamtally.operators import reports
 from streamtally.operators.history import hourly_phases, phase_percentiles, utc_day
+from streamtally.operators.load import batch_load
 from streamtally.operators.relabel import load_rules, relabel_metrics
 from streamtally.sources.tables import read_table, written
 
@@ -208,3 +209,9 @@ def phase_duration_history(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles of every trigger phase per query and day, from a table of hourly summaries."""
     hours = written(hourly_phases(_progress(spark, folder)), "phase-hours")
     return phase_percentiles(hours, utc_day(F.col("hour")).alias("day"))
+
+
+def batch_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Each batch beside the other batches in progress and the driver's heap, to explain slow ones."""
+    series = relabel_metrics(read_table(spark, folder, "metric_samples"), load_rules(read_table(spark, folder, "relabel_rules")))
+    return batch_load(_progress(spark, folder), _queries(spark, folder), series)

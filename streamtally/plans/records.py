@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.operators.fields import field_counts, field_profile
 from streamtally.operators.files import (
     file_row_counts as _file_row_counts, late_files, late_rows_by_hour, line_decode_stats,
     redelivered_files,
@@ -118,6 +119,12 @@ def clean_zip_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return written(unique_records(lines.where("NOT corrupt"), POSTAL_FIELDS), "clean-records")
 
 
+def raw_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the raw lines with its types of value, to check the declared schema against."""
+    counts = written(field_counts(read_table(spark, folder, "zip_lines"), POSTAL_SCHEMA), "field-counts")
+    return field_profile(counts, POSTAL_SCHEMA)
+
+
 def postal_directory(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of each record number, in whatever order its files arrived."""
     return latest_versions(_records(spark, folder), "RecordNumber", [f for f in POSTAL_FIELDS if f != "RecordNumber"])

@@ -120,8 +120,8 @@ def hilbert_shards(df: DataFrame, dimensions: tuple[str, ...], shards: int, orde
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, its rows in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write one folder per shard. Each file in it holds a run of slots, in order, so no task takes a whole shard."""
+    sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def curve_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +84,16 @@ def bitmap(keys: DataFrame, column: Column, bits: int) -> np.ndarray:
     return flags
 
 
+def folded(flags: np.ndarray) -> np.ndarray:
+    """The bitmap for fewer low bits of the same keys, as short as it can be with one flag in 64 set at most.
+
+    Every task gets a copy, so few keys should make a small one.
+    """
+    while len(flags) > 1 and int(np.bitwise_count(flags).sum()) * 2 <= len(flags):
+        flags = flags[:len(flags) // 2] | flags[len(flags) // 2:]
+    return flags
+
+
 def flagged(flags: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which hashes (numpy uint64) the bitmap may hold."""
     at = values & np.uint64(len(flags) * 64 - 1)
@@ -94,12 +103,13 @@ def flagged(flags: np.ndarray, values: np.ndarray) -> np.ndarray:
 def maybe_in(df: DataFrame, name: str, keys: DataFrame, bits: int = 23) -> Column:
     """False only for rows of ``df`` whose ``name`` is surely not in the same column of ``keys``.
 
-    Filtering on it before a join spares most other rows the shuffle.
+    Filtering on it before a join spares most other rows the shuffle. The test runs in Spark
+    itself, so it adds no Python worker to tasks that have one for another step.
     """
-    flags = bitmap(keys, F.xxhash64(name), bits)
-
-    @F.pandas_udf("boolean")
-    def test(hashes: pd.Series) -> pd.Series:
-        return pd.Series(flagged(flags, hashes.to_numpy().view("uint64")))
+    import pyarrow as pa
 
-    return test(F.xxhash64(df[name]))
+    flags = folded(bitmap(keys, F.xxhash64(name), bits))
+    table = df.sparkSession.createDataFrame(pa.table({"flags": pa.array([flags.view(np.int64)])}))
+    at = F.xxhash64(df[name]).bitwiseAND(F.lit(len(flags) * 64 - 1))
+    word = F.get(table.scalar(), F.shiftright(at, 6).cast("int"))
+    return F.getbit(word, at.bitwiseAND(F.lit(63)).cast("int")) == 1

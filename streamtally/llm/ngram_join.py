@@ -35,6 +35,10 @@ BINS = 16
 # It decides how they are compared, not what is found.
 CROWD = 30
 
+# Documents for which a table of theirs gets one more task and file. A cluster's number of shuffle
+# partitions may be far too high for them, and on local disks every file also costs a process or two.
+DOCUMENTS_PER_TASK = 5_000
+
 
 def ngram_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
     """Each text's distinct n-gram hashes, sorted; a shorter text is one n-gram."""
@@ -117,6 +121,11 @@ def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
         profile, f"doc_id {kind}, size int, class long, mix long, rank double, bins array<int>, prefix array<long>")
 
 
+def stored_by_size(df: DataFrame, purpose: str, n_docs: int) -> DataFrame:
+    """:func:`stored`, for a table that is shuffled and has a few rows for each of so many documents at most."""
+    return stored(df.coalesce(1 + n_docs // DOCUMENTS_PER_TASK), purpose)
+
+
 def crowd_members(docs: DataFrame, crowd: DataFrame, n: int, percent: int) -> DataFrame:
     """For each ``class`` of ``crowd``: how many n-grams it shares (``core``), and which class stands for it (``twin``).
 
@@ -139,7 +148,8 @@ def crowd_members(docs: DataFrame, crowd: DataFrame, n: int, percent: int) -> Da
     cores = crowd.join(own, "class", "left").select(
         "class", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("core"),
         F.col("mix").bitwiseXOR(F.coalesce("own_mix", F.lit(0))).alias("core_mix"))
-    cores = stored(cores.withColumn("close", F.col("core") * (100 + percent) >= 2 * percent * F.col("size")), "cores")
+    cores = stored_by_size(cores.withColumn("close", F.col("core") * (100 + percent) >= 2 * percent * F.col("size")),
+                           "cores", crowd.count())
     twins = cores.where("close").groupBy("core_mix", "core", "size").agg(F.min("class").alias("twin"))
     return (cores.join(twins, ["core_mix", "core", "size"], "left")
             .select("class", "core", "close", F.when(F.col("close"), F.col("twin")).otherwise(F.col("class")).alias("twin")))
@@ -191,12 +201,14 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     table gives an empty table. ``doc_id`` must name one text.
     """
     found = stored(profiles(docs, n, percent), "profiles")
+    n_docs = found.count()
     full = found.where("size > 0")
     least = full.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    classes = stored(full.join(least, ["class", "doc_id"]).dropDuplicates(["class"]).withColumnRenamed("doc_id", "doc"), "classes")
+    classes = stored_by_size(full.join(least, ["class", "doc_id"]).dropDuplicates(["class"]).withColumnRenamed("doc_id", "doc"),
+                             "classes", n_docs)
     grams = classes.select("class", "size", "rank", F.posexplode("prefix").alias("at", "gram"))
     repeated = grams.groupBy("gram").count().where("count > 1").select("gram")
-    shared = stored(grams.join(repeated, "gram"), "prefixes")
+    shared = stored_by_size(grams.join(repeated, "gram"), "prefixes", n_docs)
     facts = classes.select("class", "doc", "size", "bins")
 
     def checked(pairs: DataFrame) -> DataFrame:
@@ -207,28 +219,28 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     typical = shared.groupBy("gram").agg(F.min(F.struct("rank", "class"))["class"].alias("lead"))
     first = checked(shared.join(typical, "gram").where("class <> lead")
                     .select(F.col("class").alias("a"), F.col("lead").alias("b")).distinct())
-    links = stored(linked(first, docs, n, percent), "links")
+    links = stored_by_size(linked(first, docs, n, percent), "links", n_docs)
 
     roots = connected_components(links)
     grouped = (shared.join(roots, F.col("class") == F.col("node"), "left")
                .select("gram", "class", "size", "at", F.coalesce("root", "class").alias("root")))
     lead_roots = (typical.join(roots, F.col("lead") == F.col("node"), "left")
                   .select("gram", F.coalesce("root", "lead").alias("lead_root")))
-    placed = stored(grouped.join(lead_roots, "gram"), "grouped")
-    crowded = stored(placed.where("root <> lead_root").groupBy("gram").count().where(F.col("count") > CROWD)
-                     .select("gram", F.lit(True).alias("crowded")), "crowded")
+    placed = stored_by_size(grouped.join(lead_roots, "gram"), "grouped", n_docs)
+    crowded = stored_by_size(placed.where("root <> lead_root").groupBy("gram").count().where(F.col("count") > CROWD)
+                             .select("gram", F.lit(True).alias("crowded")), "crowded", n_docs)
     crowd = placed.join(crowded, "gram", "left_semi").select("class").distinct()
-    members = stored(crowd_members(docs, stored(classes.join(crowd, "class").select("class", "doc", "size", "mix"), "crowd"),
-                                   n, percent), "members")
+    crowd = stored_by_size(classes.join(crowd, "class").select("class", "doc", "size", "mix"), "crowd", n_docs)
+    members = stored_by_size(crowd_members(docs, crowd, n, percent), "members", n_docs)
     twins = linked(checked(members.where("class <> twin").select(F.col("class").alias("a"), F.col("twin").alias("b"))),
                    docs, n, percent)
 
     # In a crowd, twins stand for their like, and a match needs a member that matches its like.
-    compared = stored(placed.join(crowded, "gram", "left").join(members, "class", "left")
-                      .where("crowded is null or class = twin")
-                      .select("gram", "class", "size", "at", "root", "lead_root",
-                              F.when(F.col("crowded"), F.col("core")).otherwise(F.col("size")).alias("core"),
-                              (F.col("crowded").isNull() | F.col("close")).alias("close")), "compared")
+    compared = stored_by_size(placed.join(crowded, "gram", "left").join(members, "class", "left")
+                              .where("crowded is null or class = twin")
+                              .select("gram", "class", "size", "at", "root", "lead_root",
+                                      F.when(F.col("crowded"), F.col("core")).otherwise(F.col("size")).alias("core"),
+                                      (F.col("crowded").isNull() | F.col("close")).alias("close")), "compared", n_docs)
     partners = F.when(F.col("close"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
     x, y = compared.where("root <> lead_root").withColumn("partner", F.explode(partners)).alias("x"), compared.alias("y")
     total = F.col("x.size") + F.col("y.size")
@@ -243,12 +255,13 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     done = first.select("a", "b").union(first.select("b", "a"))
     rest = linked(checked(pairs.join(done, ["a", "b"], "left_anti")), docs, n, percent)
 
-    roots = connected_components(stored(links.union(twins).union(rest), "links"))
+    roots = connected_components(stored_by_size(links.union(twins).union(rest), "links", n_docs))
     placed = (found.join(roots, (F.col("class") == F.col("node")) & (F.col("size") > 0), "left")
                .select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("root", "class").alias("root")))
     firsts = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("first"))
     return placed.join(firsts, "root", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id")
+    ).coalesce(1 + n_docs // DOCUMENTS_PER_TASK)
 
 
 def ngram_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.time import floor_time
+from streamtally.operators.spread import ROWS_PER_TASK, dealt_by_size
 
 HOUR = 3600
 
 
-def latest_versions(records: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+def latest_versions(records: DataFrame, key: str, fields: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The latest row per ``key`` by the producer's clock, and how many contents it has had.
 
     Equal contents are merged first, so a key that is delivered over and over is
-    never held by a single task.
+    never held by a single task. Merging sorts a task's rows, and a stored file may hold
+    very many, so those of a large table are first dealt out by ``rows_per_task``.
+    Neighbouring lines stay together, since they compress well.
     """
+    lines = F.floor(F.col("line_no") / F.lit(1000))
+    records = dealt_by_size(records, records.count(), ["file_name", lines], rows_per_task)
     order = F.struct("file_time", "listed_at", "file_name", "line_no")
     contents = records.where(F.col(key).isNotNull()).groupBy(key, *fields).agg(F.max(order).alias("at"))
     newest = contents.groupBy(key).agg(F.max_by(F.struct("at", *fields), "at").alias("row"), F.count(F.lit(1)).alias("versions"))

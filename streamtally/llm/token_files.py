@@ -12,17 +12,22 @@ sorted by document id.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from typing import TYPE_CHECKING
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtally.llm.common import documents, in_worker, stored, text_batches
+from streamtally.llm.common import BATCH_BYTES, WHITE_SPACE, documents, in_worker, stored, text_batches
 from streamtally.llm.unit_ids import UnitIds
 from streamtally.session import work_folder
 
+if TYPE_CHECKING:
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
 CODE_BITS = 20
 CHECKPOINT = 128
 END_ID = 2
@@ -109,23 +114,67 @@ class HuffmanCode:
         return out
 
 
-# A comma or full stop that ends a word, and nothing more.
-WORD_END = re.compile(r"(?<=[^\W_])([.,]) ")
+# Kinds of bytes: white space, letters, digits, other ASCII characters, apostrophes, and parts of longer characters.
+BLANK, LETTER, DIGIT, SIGN, QUOTE, WIDE = range(6)
+KINDS = np.full(256, WIDE, np.uint8)
+KINDS[:128] = SIGN
+KINDS[list(WHITE_SPACE.encode())] = BLANK
+KINDS[list(ascii_letters.encode())] = LETTER
+KINDS[list(digits.encode())] = DIGIT
+KINDS[ord("'")] = QUOTE
+
+# Whether a word ends between two kinds. An apostrophe may belong to the letters behind it, as in "it's".
+ENDS_AT_BLANKS = np.zeros((6, 6), bool)
+ENDS_AT_BLANKS[:, BLANK] = True
+ENDS = ENDS_AT_BLANKS.copy()
+ENDS[LETTER, [DIGIT, SIGN, QUOTE]] = True
+ENDS[DIGIT, [LETTER, DIGIT, SIGN, QUOTE]] = True
+ENDS[SIGN, [LETTER, DIGIT]] = True
+ENDS[QUOTE, DIGIT] = True
+
+BLANKS = bytes.maketrans(WHITE_SPACE.encode(), b" " * len(WHITE_SPACE))
+LOWER = bytes.maketrans((WHITE_SPACE + ascii_uppercase).encode(), (" " * len(WHITE_SPACE) + ascii_lowercase).encode())
+
 
+def word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """Where words end for this model: ``ENDS`` if it keeps letters, signs and single digits apart, else at white space alone."""
+    rules = tokenizer.pre_tokenizer
+    parts = [part for part, _ in rules.pre_tokenize_str("ab+-12a+1'2a'")] if rules else []
+    return ENDS if parts == ["ab", "+-", "1", "2", "a", "+", "1", "'", "2", "a", "'"] else ENDS_AT_BLANKS
 
-def blank_separated(text: str) -> list[str]:
-    """The text's words, commas and full stops apart, in the case the model reads them in.
 
-    Texts that may hold special tokens, which are told by their case, stay as they are.
+def split_words(texts: pa.Array, ends: np.ndarray, special: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, A-Z in lower case and with a blank ahead if there was one, and their number per text.
+
+    Texts with one of the ``special`` tokens keep their case and are divided at white space alone.
     """
-    if "<" not in text:
-        text = text.encode().lower().decode()  # of bytes: only A-Z change
-        text = WORD_END.sub(r" \1 ", text.replace("\n", " "))
-    return text.replace("\n", " ").split(" ")
+    import pyarrow as pa
+
+    texts = texts.fill_null("").cast(pa.string())
+    _, edges, data = texts.buffers()
+    edges = np.frombuffer(edges, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    raw = data[edges[0]:edges[-1]].to_pybytes() if data else b""
+    edges = edges - edges[0]
+    lower = raw.translate(LOWER)
+    kinds = KINDS[np.frombuffer(lower, np.uint8)]
+    starts = np.ones(len(raw) + 1, bool)
+    starts[1:-1] = ends.ravel()[kinds[:-1] * np.uint8(6) + kinds[1:]]
+    marks = [m for m in (s.lower().encode() for s in special) if m in lower]
+    if marks:
+        kept = bytearray(lower)
+        for a, b in zip(edges, edges[1:]):
+            if any(m in lower[a:b] for m in marks):
+                kept[a:b] = raw[a:b].translate(BLANKS)
+                starts[a:b] = kinds[a:b] == BLANK
+        lower = bytes(kept)
+    starts[edges] = True
+    at = np.flatnonzero(starts)
+    words = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(lower))
+    return words, np.diff(np.searchsorted(at, edges))
 
 
 def word_ids(tokenizer: str) -> UnitIds:
-    """Ids of blank-separated words under a tokenizers JSON file's content."""
+    """Ids of words under a tokenizers JSON file's content."""
     from tokenizers import Tokenizer, pre_tokenizers
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -150,18 +199,26 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFram
     texts count as empty, repeated rows are encoded one by one, and further
     columns are ignored.
     """
+    from tokenizers import Tokenizer
+
     def encode(batches: Iterator) -> Iterator:
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         units = in_worker(("tokenizer", hash(tokenizer)), lambda: word_ids(tokenizer))
-        for batch in text_batches(batches):
-            texts = [blank_separated(t or "") for t in batch.column(1).to_pylist()]
-            ids, lengths = units.of(texts)
+        # Large batches repeat most of their words, and each word is looked up once in a batch.
+        for batch in text_batches(batches, limit=4 * BATCH_BYTES):
+            words, sizes = split_words(batch.column(1), ends, special)
+            found = words.dictionary_encode()
+            plain = pc.ascii_ltrim(found.dictionary, " ").to_numpy(zero_copy_only=False)
+            ids, lengths = units.put_together(units.numbers(plain, len(plain))[found.indices.to_numpy()], sizes)
             ids = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4").tobytes()
             edges = np.concatenate([[0], np.cumsum(lengths + 1)]) * 4
             yield pa.record_batch({"doc_id": batch.column(0),
                                    "ids": pa.array([ids[a:b] for a, b in zip(edges, edges[1:])], pa.binary())})
 
+    own = Tokenizer.from_str(tokenizer)
+    ends, special = word_ends(own), [t.content for t in own.get_added_tokens_decoder().values()]
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")
 

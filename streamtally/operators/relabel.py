relabel_with_default_rules: match any text with a dot

Symptom: CPU time of relabelling by the built-in rules rose faster than the table: 1.4 task seconds for 90,878 samples, 23 for 909,003.
Evidence: all time is in one stage without a shuffle, in regular expressions. Most patterns take any text by the class [\s\S]; with a dot in its place and nothing else changed, most of the time is gone.
Fix: the patterns use a dot that also takes line breaks. They match the same names with the same groups.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 666 -> 213 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 58 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3537 -> 840 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 181 -> 47 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 719 -> 257 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 62 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -69,7 +69,7 @@ worker.{m} Value worker_{m} untyped
 {a}.driver.{source}.{m} Value driver_{prefix}_{m}_meter gauge
 {a}.driver.{source}.{m} Max driver_{prefix}_{m}_time_ms gauge
 """
-_PARTS = {"n": r"(\d+)", "s": r"([\s\S]*)(?<!Second)", "c": "(DAGScheduler|BlockManager|jvm)",
+_PARTS = {"n": r"(\d+)", "s": r"(.*)(?<!Second)", "c": "(DAGScheduler|BlockManager|jvm)",
           "d": "(jvm|NettyBlockTransfer)"}
 _PART_LABELS = {"a": "app_id", "j": "app_name", "q": "query_name", "e": "executor_id", "n": "executor_id"}
 
@@ -81,8 +81,9 @@ def default_rules(source: str, prefix: str) -> list[Rule]:
         name, attribute, metric, kind = line.split()
         parts = [p for p in re.findall(r"{(\w+)}", name) if p != "source"]
         groups = {p: f"${i}" for i, p in enumerate(parts, 1)}
-        pattern = name.replace(".", r"\.").format(
-            source=re.escape(source), **{p: _PARTS.get(p, r"([\s\S]*)") for p in parts})
+        # With (?s), a dot is any character. The class [\s\S] is too, but Java matches it several times slower.
+        pattern = "(?s)" + name.replace(".", r"\.").format(
+            source=re.escape(source), **{p: _PARTS.get(p, "(.*)") for p in parts})
         rules.append(Rule(order, pattern, attribute, "spark_" + metric.format(prefix=prefix, **groups), kind,
                           tuple((_PART_LABELS[p], groups[p]) for p in parts if p in _PART_LABELS)))
     return rules

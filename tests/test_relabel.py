@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from streamtally.operators.relabel import Rule, load_rules, relabel_metrics
+from streamtally.operators.relabel import Rule, default_rules, load_rules, relabel_metrics
 from streamtally.plans import metrics
 from tests import brute
 from tests.compare import same_rows
@@ -187,6 +187,23 @@ def test_templates_keep_literal_dollars_and_backslashes(spark):
     assert row.metric == "a_b_right_x" and row.app_id == "left"
 
 
+def test_built_in_rules_take_any_text(spark):
+    # Made-up names with line breaks, empty parts and letters beyond the basic plane; one sample comes twice.
+    names = ["a\nb.driver.Tally.x\r\ny", "a.driver.Tally.x\n", ".driver.Tally.", "\u2028.driver.Tally.\U0001f600.PerSecond",
+             "master.", "master.x\u0085", "a.driver.driver.jvm.b.driver.jvm.c", "a.b.executor.c.executor.d", "a.7\n.jvm.x", "", "."]
+    samples = [(None, "i", n, a, 1.0) for n in [*names, names[0]] for a in ("Value", "Count", "Max", "Mean")]
+    odd = [(None, "i", None, "Value", 1.0), (None, "i", "master.x", None, 1.0)]
+    rules = default_rules("Tally", "tally")
+    table = [{**vars(r), "labels": [{"label": k, "template": v} for k, v in r.labels]} for r in rules]
+    hits = [brute.relabel({"name": n, "attribute": a}, table) for _, _, n, a, _ in samples]
+    want = [(None, "i", metric, r["metric_type"], *[labels.get(k) for k in LABELS], 1.0) for r, metric, labels in filter(None, hits)]
+    df = spark.createDataFrame(samples + odd, "scraped_at timestamp, instance string, name string, attribute string, value double")
+    ok, why = same_rows(relabel_metrics(df, rules).collect(), want)
+    assert ok, why
+    # A class of two opposites takes several times as long as a dot.
+    assert not any(r"[\s\S]" in r.name_pattern for r in rules)
+
+
 def test_rule_tables_of_any_size_are_read_in_order(spark):
     # A made-up rule table.
     many = spark.range(3000).selectExpr(

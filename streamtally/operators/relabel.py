relabel_with_default_rules: look for a rule's fixed text before its pattern

Symptom: relabelling by the built-in rules tries several patterns on most samples, and each costs more the longer a name is.
Evidence: a pattern such as {a}.{e}.executor.{m} tries every way to divide a name before it gives up, although most names don't even hold ".executor.".
Fix: each built-in rule knows the longest text that its names must hold, and its pattern only runs on names with that text. Rules read from a table work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 666 -> 213 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 58 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3537 -> 840 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 181 -> 47 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 719 -> 257 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 62 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -25,7 +25,10 @@ LABELS = ("app_id", "app_name", "query_name", "executor_id")
 
 @dataclass(frozen=True)
 class Rule:
-    """One relabel rule. ``name_pattern`` must match the whole sample name."""
+    """One relabel rule. ``name_pattern`` must match the whole sample name.
+
+    ``fixed_text``, if known, is a text that every matching name holds.
+    """
 
     rule_order: int
     name_pattern: str
@@ -33,6 +36,7 @@ class Rule:
     name_template: str
     metric_type: str
     labels: tuple[tuple[str, str], ...] = ()
+    fixed_text: str = ""
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
@@ -84,8 +88,9 @@ def default_rules(source: str, prefix: str) -> list[Rule]:
         # With (?s), a dot is any character. The class [\s\S] is too, but Java matches it several times slower.
         pattern = "(?s)" + name.replace(".", r"\.").format(
             source=re.escape(source), **{p: _PARTS.get(p, "(.*)") for p in parts})
+        fixed = max(re.split(r"{(?!source})\w+}", name), key=len).replace("{source}", source)
         rules.append(Rule(order, pattern, attribute, "spark_" + metric.format(prefix=prefix, **groups), kind,
-                          tuple((_PART_LABELS[p], groups[p]) for p in parts if p in _PART_LABELS)))
+                          tuple((_PART_LABELS[p], groups[p]) for p in parts if p in _PART_LABELS), fixed))
     return rules
 
 
@@ -101,7 +106,9 @@ def _replacement(template: str) -> str:
 
 
 def _matches(rule: Rule, name: Column, attribute: Column) -> Column:
-    return (attribute == F.lit(rule.attribute)) & name.rlike(_whole(rule.name_pattern))
+    accepts = name.rlike(_whole(rule.name_pattern))
+    # Looking for a text is far cheaper than a pattern that tries every way to divide the name.
+    return (attribute == F.lit(rule.attribute)) & (name.contains(rule.fixed_text) & accepts if rule.fixed_text else accepts)
 
 
 def _fill(rule: Rule, name: Column, template: str) -> Column:

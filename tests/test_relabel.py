@@ -204,6 +204,16 @@ def test_built_in_rules_take_any_text(spark):
     assert not any(r"[\s\S]" in r.name_pattern for r in rules)
 
 
+def test_built_in_rules_look_for_their_fixed_text_first(spark):
+    # A made-up source name that looks like a placeholder.
+    rules = default_rules("{m}", "odd")
+    df = spark.createDataFrame([(None, "i", "a.driver.{m}.rows", "Count", 1.0), (None, "i", "a.driver.m.rows", "Count", 1.0)],
+                               "scraped_at timestamp, instance string, name string, attribute string, value double")
+    series = relabel_metrics(df, rules)
+    assert [(r.metric, r.app_id) for r in series.collect()] == [("spark_driver_odd_rows_count", "a")]
+    assert series._jdf.queryExecution().executedPlan().toString().count("Contains(") >= len(rules)
+
+
 def test_rule_tables_of_any_size_are_read_in_order(spark):
     # A made-up rule table.
     many = spark.range(3000).selectExpr(
